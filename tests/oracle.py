@@ -92,7 +92,11 @@ def assert_same(sdf, ddf: pd.DataFrame, key: list[str] | None = None, rel: float
     assert set(columns) == set(ddf.columns), (columns, list(ddf.columns))
     _, srows = spark_rows(sdf, columns)
     drows = rows_of(ddf, columns)
-    assert len(srows) == len(drows), f"row count {len(srows)} != {len(drows)}"
+    if len(srows) != len(drows):
+        sset, dset = set(map(repr, srows)), set(map(repr, drows))
+        only_s = sorted(sset - dset)[:5]
+        only_d = sorted(dset - sset)[:5]
+        raise AssertionError(f"row count {len(srows)} != {len(drows)}\nonly spark: {only_s}\nonly duckdb: {only_d}")
     if key:
         idx = [columns.index(k) for k in key]
         srows.sort(key=lambda r: _sort_key([r[i] for i in idx]))
