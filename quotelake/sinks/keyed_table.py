@@ -59,36 +59,53 @@ def _touched(winners: DataFrame, partition_col: str) -> list:
 
 
 def upsert(spark: SparkSession, incoming: DataFrame, path: str, key: list[str],
-           partition_col: str, columns: list[str], order_by: list[Column] | None = None) -> DataFrame:
-    """Merge ``incoming`` into the Parquet table at ``path`` and return the written rows.
+           partition_col: str, columns: list[str], order_by: list[Column] | None = None,
+           compare_stored: bool = False, files_per_partition: int = 1) -> DataFrame:
+    """Merge ``incoming`` into the Parquet table at ``path`` and return the incoming winners.
 
     ``incoming`` must hold ``columns`` (the table's columns, partition column
-    included) plus whatever ``order_by`` refers to. An incoming row replaces
-    the stored row of its key whole, NULLs included.
+    included) plus whatever ``order_by`` refers to. By default an incoming
+    row replaces the stored row of its key whole, NULLs included. With
+    ``compare_stored`` the order columns are part of ``columns`` and stored
+    rows compete with incoming ones on ``order_by``, so the table converges
+    to the same rows however its input is cut into loads.
+    ``files_per_partition`` spreads a large partition over that many files.
     """
     order_cols = [c for c in incoming.columns if c not in columns]
     staged = incoming.select(*columns, *[F.col(c) for c in order_cols])
     winners = winners_per_key(staged, key, order_by or [])
     winners = winners.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _merge(spark, winners, path, key, partition_col, columns)
+        _merge(spark, winners, path, key, partition_col, columns,
+               order_by if compare_stored else None, files_per_partition)
     finally:
         winners.unpersist()
     return winners
 
 
+def _spread(df: DataFrame, partition_col: str, key: list[str], files: int) -> DataFrame:
+    if files <= 1:
+        return df.repartition(partition_col)
+    salt = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(files))
+    return df.repartition(partition_col, salt)
+
+
 def _merge(spark: SparkSession, winners: DataFrame, path: str, key: list[str],
-           partition_col: str, columns: list[str]) -> None:
+           partition_col: str, columns: list[str], stored_order: list[Column] | None,
+           files: int) -> None:
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     if not table_exists(spark, path):
-        (winners.repartition(partition_col).write.mode("overwrite").options(**writer_opts)
+        (_spread(winners, partition_col, key, files).write.mode("overwrite").options(**writer_opts)
          .partitionBy(partition_col).parquet(path))
         return
     touched = _touched(winners, partition_col)
     if not touched:
         return
     stored = spark.read.parquet(path).filter(F.col(partition_col).isin(touched)).select(*columns)
-    kept = stored.join(winners.select(*key), key, "left_anti")
-    merged = kept.unionByName(winners)
-    (merged.repartition(partition_col).write.mode("overwrite").options(**writer_opts)
+    if stored_order is not None:
+        merged = winners_per_key(stored.unionByName(winners), key, stored_order).select(*columns)
+    else:
+        kept = stored.join(winners.select(*key), key, "left_anti")
+        merged = kept.unionByName(winners)
+    (_spread(merged, partition_col, key, files).write.mode("overwrite").options(**writer_opts)
      .partitionBy(partition_col).parquet(path))
