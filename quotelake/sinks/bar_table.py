@@ -18,7 +18,6 @@ from quotelake.sinks.keyed_table import upsert
 
 BAR_KEY = ["symbol", "trading_date"]
 BAR_TABLE_COLUMNS = BAR_COLUMNS + ["trade_day"]
-PREDICTED_BUCKETS = 16
 
 
 def with_trade_day(bars: DataFrame) -> DataFrame:
@@ -44,8 +43,12 @@ def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def predicted_bucket(symbol: Column) -> Column:
-    """A fixed bucket of a symbol in 0..15 (equal symbols, equal buckets)."""
-    return F.pmod(F.xxhash64(symbol), F.lit(PREDICTED_BUCKETS)).cast("int")
+    """A fixed bucket of a symbol in 0..15: the last hex digit of the MD5 of its UTF-8 text.
+
+    Equal symbols get equal buckets on every engine that has MD5, and the
+    digit is evenly spread.
+    """
+    return F.conv(F.substring(F.md5(symbol), 32, 1), 16, 10).cast("int")
 
 
 def write_predicted_prices(spark: SparkSession, rows: DataFrame, path: str,
