@@ -100,3 +100,15 @@ def local_time_instant(day, hhmmss, offset_hours: int) -> Column:
                + F.get(parts, 2).cast("long") - F.lit(offset_hours * 3600))
     return F.timestamp_micros(F.unix_date(_c(day)).cast("long") * F.lit(MICROS_PER_DAY)
                               + seconds * F.lit(1_000_000))
+
+
+def evaluate_once(df, keep: list[str], columns: list[Column]):
+    """Evaluate ``columns`` once per row, so later filters test the results.
+
+    Catalyst pushes a filter through projections by substituting each
+    column's expression, so a filter on several fields parsed from one text
+    re-parses the text per field, and it even moves the parse below a
+    repartition meant to spread it. A one-row ``inline`` generator keeps the
+    parsed fields as real columns that filters stay above.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))

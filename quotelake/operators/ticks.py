@@ -20,24 +20,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import (
-    TIME_OF_DAY_PATTERN, is_number, local_time_instant, parse_decimal, utc_date)
-from quotelake.functions.messages import decoded_text, is_valid_text, split_fields
+    TIME_OF_DAY_PATTERN, evaluate_once, is_number, local_time_instant, parse_decimal, utc_date)
+from quotelake.functions.messages import decoded_text, is_valid_text
 from quotelake.schemas import EXCHANGE_UTC_OFFSET_HOURS, TICK_FIELDS
 
 ORDER_KEY = ["timestamp", "partition", "offset"]
 
 
 def usable_ticks(feed: DataFrame, offset_hours: int = EXCHANGE_UTC_OFFSET_HOURS) -> DataFrame:
-    """Parse and filter tick messages to usable trades (copies kept)."""
-    text = decoded_text("value")
-    parts = F.split(text, ",", -1)
-    parsed = feed.select(
-        "value", "partition", "offset", "timestamp",
-        is_valid_text("value").alias("valid"),
+    """Parse and filter tick messages to usable trades (copies kept).
+
+    The line is split once per message and each field parsed once; the
+    filter then tests the parsed columns.
+    """
+    base = feed.select("value", "partition", "offset", "timestamp",
+                       is_valid_text("value").alias("valid"),
+                       F.split(decoded_text("value"), ",", -1).alias("parts"))
+    parts = F.col("parts")
+    parsed = evaluate_once(base, ["value", "partition", "offset", "timestamp", "valid"], [
         F.get(parts, 0).alias("symbol"),
         F.get(parts, 9).alias("time"),
         parse_decimal(F.get(parts, 1)).alias("price"),
-        parse_decimal(F.get(parts, 2)).alias("volume"))
+        parse_decimal(F.get(parts, 2)).alias("volume")])
     usable = (F.col("valid") & (F.length("symbol") > 0)
               & F.coalesce(F.col("time").rlike(TIME_OF_DAY_PATTERN), F.lit(False))
               & is_number("price") & (F.col("price") > 0)
@@ -165,8 +169,11 @@ def price_outlier_ticks(feed: DataFrame, limit: float = 5.0) -> DataFrame:
 def latest_tick_per_symbol(feed: DataFrame) -> DataFrame:
     """Newest trade per (trade_day, symbol): greatest time text, then (timestamp, partition, offset)."""
     from quotelake.functions.messages import typed_tick_columns
-    parts = split_fields(decoded_text("value"), TICK_FIELDS)
-    rows = feed.filter(is_valid_text("value")).select("partition", "offset", "timestamp", *parts)
+    base = feed.filter(is_valid_text("value")).select(
+        "partition", "offset", "timestamp", F.split(decoded_text("value"), ",", -1).alias("parts"))
+    parts = F.col("parts")
+    rows = evaluate_once(base, ["partition", "offset", "timestamp"],
+                         [F.get(parts, i).alias(name) for i, name in enumerate(TICK_FIELDS)])
     rows = rows.filter((F.length("symbol") > 0) & (F.length("time") > 0))
     rows = rows.select("symbol", "time", "partition", "offset", "timestamp", *typed_tick_columns())
     rows = rows.withColumn("trade_day", utc_date("timestamp"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import (
-    DECIMAL_PATTERN, is_number, iso_instant, offset_date, parse_decimal, utc_date)
-from quotelake.functions.messages import decoded_text, field_count, is_valid_text, split_fields
+    DECIMAL_PATTERN, evaluate_once, is_number, iso_instant, offset_date, parse_decimal, utc_date)
+from quotelake.functions.messages import decoded_text, is_valid_text
 from quotelake.operators.ticks import ORDER_KEY, bars_from_ticks
 from quotelake.schemas import BAR_LINE_FIELDS, EXCHANGE_UTC_OFFSET_HOURS, TICK_FIELDS
 
@@ -17,9 +17,12 @@ NUMERIC_TICK_FIELDS = ["price", "volume", "cp", "rcp", "ba", "sa", "pcp"]
 
 def classify_tick_defects(feed: DataFrame) -> DataFrame:
     """Add ``day`` and ``defect``: the first failed rule, or 'ok'."""
-    text = decoded_text("value")
-    rows = feed.select("*", is_valid_text("value").alias("valid"), text.alias("text"))
-    rows = rows.select("*", field_count("text").alias("nfields"), *split_fields("text", TICK_FIELDS))
+    base = feed.select("*", is_valid_text("value").alias("valid"), decoded_text("value").alias("text"))
+    base = base.withColumn("parts", F.split("text", ",", -1))
+    parts = F.col("parts")
+    rows = evaluate_once(base, [*feed.columns, "valid", "text"],
+                         [F.size(parts).alias("nfields")]
+                         + [F.get(parts, i).alias(name) for i, name in enumerate(TICK_FIELDS)])
     blank = F.greatest(*[F.coalesce(F.col(f) == "", F.lit(False)) for f in TICK_FIELDS])
     bad_number = F.greatest(*[~F.coalesce(F.col(f).rlike(DECIMAL_PATTERN), F.lit(False))
                               for f in NUMERIC_TICK_FIELDS])
@@ -69,13 +72,13 @@ def duplicate_message_audit(*feeds: DataFrame) -> DataFrame:
 
 def parsed_bar_messages(feed: DataFrame) -> DataFrame:
     """Valid bar messages split into symbol, five doubles and a parsed instant."""
-    text = decoded_text("value")
-    parts = F.split(text, ",", -1)
-    rows = feed.filter(is_valid_text("value")).select(
-        "partition", "offset", "timestamp",
+    base = feed.filter(is_valid_text("value")).select(
+        "partition", "offset", "timestamp", F.split(decoded_text("value"), ",", -1).alias("parts"))
+    parts = F.col("parts")
+    rows = evaluate_once(base, ["partition", "offset", "timestamp"], [
         F.get(parts, 0).alias("symbol"),
         *[parse_decimal(F.get(parts, i)).alias(n) for i, n in enumerate(BAR_LINE_FIELDS[1:6], start=1)],
-        iso_instant(F.get(parts, 6)).alias("trading_ts"))
+        iso_instant(F.get(parts, 6)).alias("trading_ts")])
     return rows.filter(F.col("trading_ts").isNotNull())
 
 

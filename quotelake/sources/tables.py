@@ -12,9 +12,34 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(table_path(tables_dir, name))
+# Tables whose rows are parsed with CPU-heavy expressions (message text,
+# JSON bodies, CSV lines); their scans are spread over the cluster's cores.
+PARSED_TABLES = {"tick_feed", "bar_feed", "bar_replies", "tick_replies", "landed_csv", "history_csv"}
+
+
+def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a DataFrame whose scan has fewer splits than the cluster has cores.
+
+    A large table already arrives in thousands of splits and is left alone;
+    a small file with a single row group would otherwise be parsed by one
+    task while every other core idles.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool | None = None) -> DataFrame:
+    """Read one Parquet table; Catalyst prunes columns and pushes filters.
+
+    Parsed tables (topic dumps, replies, CSV lines) are spread over the
+    cores when their scan has too few splits (see :func:`spread_input`).
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if spread is None:
+        spread = name in PARSED_TABLES
+    return spread_input(df) if spread else df
 
 
 def bar_table_scan(spark: SparkSession, path: str, fmt: str = "parquet",
