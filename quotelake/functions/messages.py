@@ -75,3 +75,32 @@ def encode_line(columns: list[Column]) -> Column:
 def bool_text(c: Column) -> Column:
     """A boolean as ``True`` or ``False``; NULL stays NULL."""
     return F.when(c, F.lit("True")).when(~c, F.lit("False"))
+
+
+def encode_bars(bars: DataFrame) -> DataFrame:
+    """Bar rows as message values: ``symbol,open,high,low,close,volume,trading_date``."""
+    cols = ["symbol", "open", "high", "low", "close", "volume", "trading_date"]
+    return bars.withColumn("value", encode_line([F.col(c) for c in cols]))
+
+
+def encode_ticks(ticks: DataFrame) -> DataFrame:
+    """Tick rows as message values in wire order; a boolean ``hl`` prints as True or False."""
+    hl = F.col("hl")
+    hl_text = bool_text(hl) if dict(ticks.dtypes).get("hl") == "boolean" else hl
+    cols = [F.col("symbol"), F.col("price"), F.col("volume"), F.col("cp"), F.col("rcp"), F.col("ba"),
+            F.col("sa"), hl_text, F.col("pcp"), F.col("time")]
+    return ticks.withColumn("value", encode_line(cols))
+
+
+def tick_natural_id(ticks: DataFrame) -> DataFrame:
+    """Add ``doc_id = {symbol}_{time}``, the natural id of a trade."""
+    return ticks.withColumn("doc_id", F.concat(F.col("symbol"), F.lit("_"), F.col("time")))
+
+
+def typed_ticks(messages: DataFrame) -> DataFrame:
+    """Tick messages as two texts (symbol, time) and eight nullable doubles, in wire order."""
+    base = messages.filter(is_valid_text("value")).select(
+        *[c for c in messages.columns if c != "value"], F.split(decoded_text("value"), ",", -1).alias("parts"))
+    fields = [F.get(F.col("parts"), i).alias(name) for i, name in enumerate(TICK_FIELDS)]
+    split = base.select(*[c for c in base.columns if c != "parts"], *fields)
+    return split.select(*[c for c in split.columns if c not in TICK_MEASURES], *typed_tick_columns())

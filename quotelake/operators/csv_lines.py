@@ -179,3 +179,27 @@ def correction_report(stored: DataFrame, landing_lines: DataFrame, history_lines
             .select("symbol", "trading_date", "source", "changed",
                     F.col("old_close"), F.col("close").alias("new_close"),
                     F.col("old_volume"), F.col("volume").alias("new_volume")))
+
+
+def _normalize(df: DataFrame, names: dict[str, str], trim: bool, instant) -> DataFrame:
+    """Rename header-named text columns to stored names and type them."""
+    found = {}
+    for c in df.columns:
+        key = c.strip() if trim else c
+        if key in names and names[key] not in found:
+            found[names[key]] = c
+    text = {n: (F.col(f"`{found[n]}`") if n in found else F.lit(None).cast("string"))
+            for n in names.values()}
+    return df.select(
+        text["symbol"].alias("symbol"), instant(text["trading_date"]).alias("trading_date"),
+        *[parse_decimal(text[c]).alias(c) for c in ("high", "low", "open", "close", "volume")])
+
+
+def normalize_landing(df: DataFrame) -> DataFrame:
+    """A landing CSV read with its header (names like `` Open``) as typed stored columns."""
+    return _normalize(df, LANDING_NAMES, True, iso_instant)
+
+
+def normalize_backfill(df: DataFrame) -> DataFrame:
+    """A backfill CSV read with its header, any column order, as typed stored columns."""
+    return _normalize(df, BACKFILL_NAMES, False, iso_instant_or_date)

@@ -63,3 +63,20 @@ def write_predicted_prices(spark: SparkSession, rows: DataFrame, path: str,
     order = [F.col(order_col)] if order_col else []
     upsert(spark, good, path, ["symbol"], "bucket", PREDICTED_COLUMNS + ["bucket"], order)
     return rejects
+
+
+def declare_bar_table(spark: SparkSession, name: str, location: str) -> None:
+    """Declare the bar table in the catalog over ``location`` (created only if absent)."""
+    spark.sql(f"""CREATE TABLE IF NOT EXISTS {name} (
+        symbol STRING, trading_date TIMESTAMP, high DOUBLE, low DOUBLE, open DOUBLE, close DOUBLE,
+        volume DOUBLE, trade_day DATE)
+        USING parquet PARTITIONED BY (trade_day) LOCATION '{location}'""")
+    spark.catalog.recoverPartitions(name)
+
+
+def declare_predicted_price_table(spark: SparkSession, name: str, location: str) -> None:
+    """Declare the predicted-price table in the catalog over ``location``."""
+    spark.sql(f"""CREATE TABLE IF NOT EXISTS {name} (
+        symbol STRING, high DOUBLE, low DOUBLE, open DOUBLE, close DOUBLE, bucket INT)
+        USING parquet PARTITIONED BY (bucket) LOCATION '{location}'""")
+    spark.catalog.recoverPartitions(name)

@@ -28,3 +28,15 @@ def publish(messages: DataFrame, topic: str, fmt: str = "parquet", path: str | N
         writer.save()
         return
     messages.write.mode("append").format(fmt).save(path)
+
+
+def publish_bars(bar_messages: DataFrame, topic: str = "eod-bars", fmt: str = "parquet",
+                 path: str | None = None, options: dict | None = None) -> None:
+    """Send encoded bar lines (a ``value`` text column) as unkeyed messages."""
+    publish(as_messages(bar_messages, topic), topic, fmt, path, options)
+
+
+def publish_ticks(tick_messages: DataFrame, topic: str = "intraday-ticks", fmt: str = "parquet",
+                  path: str | None = None, options: dict | None = None) -> None:
+    """Send encoded tick lines (a ``value`` text column) as unkeyed messages."""
+    publish(as_messages(tick_messages, topic), topic, fmt, path, options)

@@ -71,3 +71,25 @@ def fetch(requests: DataFrame, transport_factory: Callable[[], Transport], paral
                                              "fetched_at", "attempts"])
 
     return requests.repartition(parallelism).mapInPandas(run, RESPONSE_SCHEMA)
+
+
+def fetch_daily_bars(universe: DataFrame, days: list, base_url: str,
+                     transport_factory: Callable[[], Transport] | None = None, parallelism: int = 8,
+                     retries: int = 2) -> DataFrame:
+    """One daily-bar call per symbol and as-of day (yesterday's to today's local midnight)."""
+    from quotelake.functions.requests import daily_request_url, with_request_windows
+    requests = with_request_windows(universe, days).withColumn("url", daily_request_url(base_url))
+    return fetch(requests, transport_factory or http_transport, parallelism, retries)
+
+
+def fetch_intraday_ticks(universe: DataFrame, as_of, base_url: str, page: int = 0, size: int = 1,
+                         transport_factory: Callable[[], Transport] | None = None, parallelism: int = 8,
+                         retries: int = 2) -> DataFrame:
+    """One intraday call per symbol for one page of its latest trades."""
+    from pyspark.sql import functions as F
+
+    from quotelake.functions.requests import intraday_request_url
+    requests = universe.select("symbol", F.lit(as_of).cast("date").alias("as_of"),
+                               F.lit(page).alias("page"), F.lit(size).alias("page_size"))
+    requests = requests.withColumn("url", intraday_request_url(base_url))
+    return fetch(requests, transport_factory or http_transport, parallelism, retries)

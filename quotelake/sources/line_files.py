@@ -13,9 +13,27 @@ def read_line_files(spark: SparkSession, path: str, recursive: bool = True) -> D
     exact line numbers; it is meant for landing files, which the landing
     writer rolls at a bounded row count. A trailing newline adds no line.
     """
-    raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", recursive)
-           .text(path).select(F.col("_metadata.file_path").alias("path"), "value"))
+    raw = (spark.read.option("recursiveFileLookup", recursive)
+           .text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value"))
     body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
     lines = raw.select("path", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"))
     return lines.select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line") \
         .filter(~((F.col("line") == "") & (F.col("line_no") == 1)))
+
+
+def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    return (spark.read.option("header", True).option("inferSchema", False).option("nanValue", "nan")
+            .option("recursiveFileLookup", True).option("multiLine", False).option("mode", "PERMISSIVE")
+            .csv(path))
+
+
+def landing_csv_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Read landed CSV files (a file or a folder) as typed bars, no schema inference."""
+    from quotelake.operators.csv_lines import normalize_landing
+    return normalize_landing(_read_csv_text(spark, path))
+
+
+def backfill_csv_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Read historical CSV files as typed bars, binding columns by header name."""
+    from quotelake.operators.csv_lines import normalize_backfill
+    return normalize_backfill(_read_csv_text(spark, path))

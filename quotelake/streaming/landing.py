@@ -114,3 +114,10 @@ def continuous_landing_load(spark: SparkSession, landing_dir: str, table: str, r
 
 def read_continuous_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*BAR_COLUMNS, "trade_day")
+
+
+def landing_partition(messages: DataFrame) -> DataFrame:
+    """Unpadded year, month and day of each message's UTC send date (the landing folders)."""
+    day = utc_date("timestamp")
+    return messages.withColumn("year", F.year(day)).withColumn("month", F.month(day)) \
+        .withColumn("day", F.dayofmonth(day))

@@ -29,3 +29,8 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def spark_session_for_hypothesis(spark):
+    return spark
