@@ -69,7 +69,7 @@ def volume_spikes(bars: DataFrame, factor: float = 3.0, window: int = 20) -> Dat
     spike = is_number("volume") & (F.col("avg_volume") > 0) & \
         (F.col("volume") >= F.lit(factor) * F.col("avg_volume"))
     return (out.filter(spike)
-            .withColumn("ratio", F.col("volume") / F.col("avg_volume")))
+            .withColumn("ratio", F.try_divide(F.col("volume"), F.col("avg_volume"))))
 
 
 def _usable_nonzero(c: str):

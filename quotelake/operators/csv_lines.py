@@ -39,7 +39,7 @@ def file_epoch(path: Column) -> Column:
     """The first number in a file's name (``<epoch>-<writer>.csv``), as a long."""
     name = F.regexp_extract(path, r"([^/]*)$", 1)
     digits = F.regexp_extract(name, r"([0-9]+)", 1)
-    return F.when(digits != "", digits.cast("decimal(38,0)"))
+    return F.when(digits != "", digits.try_cast("decimal(38,0)"))
 
 
 def bind_by_header(lines: DataFrame, names: dict[str, str], splitter, trim_names: bool) -> DataFrame:
@@ -130,8 +130,8 @@ def landing_file_stats(lines: DataFrame, header: str) -> DataFrame:
     """
     seg = F.split(F.col("path"), "/")
     n = F.size(seg)
-    folder = F.make_date(F.get(seg, n - 4).cast("int"), F.get(seg, n - 3).cast("int"),
-                         F.get(seg, n - 2).cast("int"))
+    folder = F.try_to_date(F.concat_ws("-", F.get(seg, n - 4), F.get(seg, n - 3), F.get(seg, n - 2)),
+                           "y-M-d")
     order = F.struct(file_epoch(F.col("path")).alias("e"), F.col("path"), F.col("line_no"))
     data = lines.filter(F.col("line_no") != 1).withColumn("pos", order)
     first = data.groupBy("line").agg(F.min("pos").alias("first_pos"))
