@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import iso_instant, parse_decimal
 from quotelake.operators import replies as R
-from quotelake.plans.loads import working_bar_table
+from quotelake.sinks.keyed_table import table_exists
 from quotelake.schemas import BAR_COLUMNS, BAR_LINE_FIELDS
 from quotelake.session import work_path
 from quotelake.sinks.bar_table import read_bar_table, upsert_bars
@@ -42,8 +42,11 @@ def parse_bar_lines(lines: DataFrame, col: str = "line") -> DataFrame:
 
 
 def end_of_day_chain(spark: SparkSession, symbol_lines: DataFrame, bar_replies: DataFrame,
-                     table_path: str, work_dir: str) -> DataFrame:
-    """Run the chain into the bar table at ``table_path``; returns the rejected landed lines."""
+                     table_path: str, work_dir: str, seed: DataFrame | None = None) -> DataFrame:
+    """Run the chain into the bar table at ``table_path``; returns the rejected landed lines.
+
+    ``seed`` holds the stored bars when the table does not exist yet.
+    """
     universe = symbol_universe(symbol_lines)
     messages = R.crawl_daily_bars(bar_replies, universe, keep=("requested_at",)).persist()
     R.crawl_failures(bar_replies, universe).write.mode("overwrite").parquet(f"{work_dir}/fetch_failures")
@@ -67,14 +70,15 @@ def end_of_day_chain(spark: SparkSession, symbol_lines: DataFrame, bar_replies:
     ok = (F.length("symbol") > 0) & F.col("trading_date").isNotNull()
     rejects = landed.filter(~ok)
     bars = landed.filter(ok).join(order, "line", "left").select(*BAR_COLUMNS, "sent")
-    upsert_bars(spark, bars, table_path, [F.col("sent")])
+    upsert_bars(spark, bars, table_path, [F.col("sent")], seed)
     messages.unpersist()
     return rejects
 
 
 def end_of_day_ingest(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Run the chain over the stored replies into (a copy of) the bar table; return the table."""
-    path = working_bar_table(spark, tables_dir, table_path)
+    path = table_path or work_path(spark, "stock_bars")
+    seed = None if table_exists(spark, path) else read_table(spark, tables_dir, "stock_bars")
     end_of_day_chain(spark, read_table(spark, tables_dir, "symbol_lines"),
-                     read_table(spark, tables_dir, "bar_replies"), path, work_path(spark, "eod-run"))
+                     read_table(spark, tables_dir, "bar_replies"), path, work_path(spark, "eod-run"), seed)
     return read_bar_table(spark, path)

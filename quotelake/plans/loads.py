@@ -20,19 +20,24 @@ from quotelake.sinks.keyed_table import table_exists
 from quotelake.sources.tables import read_table
 
 
-def load_landing_lines(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
-    """Upsert landed CSV lines into the bar table; returns the rejected lines."""
+def load_landing_lines(spark: SparkSession, lines: DataFrame, table_path: str,
+                       seed: DataFrame | None = None) -> DataFrame:
+    """Upsert landed CSV lines into the bar table; returns the rejected lines.
+
+    ``seed`` holds the stored bars when the table at ``table_path`` does not exist yet.
+    """
     parsed = csv_lines.parse_landing_lines(lines)
     bars = csv_lines.accepted(parsed).select(*BAR_COLUMNS, "file_epoch", "path", "line_no")
-    upsert_bars(spark, bars, table_path, [F.col(c) for c in csv_lines.LANDING_ORDER])
+    upsert_bars(spark, bars, table_path, [F.col(c) for c in csv_lines.LANDING_ORDER], seed)
     return csv_lines.rejected(parsed)
 
 
-def load_backfill_lines(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
+def load_backfill_lines(spark: SparkSession, lines: DataFrame, table_path: str,
+                        seed: DataFrame | None = None) -> DataFrame:
     """Upsert historical CSV lines into the bar table; returns the rejected lines."""
     parsed = csv_lines.parse_backfill_lines(lines)
     bars = csv_lines.accepted(parsed).select(*BAR_COLUMNS, "path", "line_no")
-    upsert_bars(spark, bars, table_path, [F.col(c) for c in csv_lines.BACKFILL_ORDER])
+    upsert_bars(spark, bars, table_path, [F.col(c) for c in csv_lines.BACKFILL_ORDER], seed)
     return csv_lines.rejected(parsed)
 
 
@@ -44,17 +49,24 @@ def working_bar_table(spark: SparkSession, tables_dir: str, table_path: str | No
     return path
 
 
+def _target(spark: SparkSession, tables_dir: str, table_path: str | None):
+    """The table to load into, and the stored bars to seed it with when it is new."""
+    path = table_path or work_path(spark, "stock_bars")
+    seed = None if table_exists(spark, path) else read_table(spark, tables_dir, "stock_bars")
+    return path, seed
+
+
 def load_landing(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Load ``landed_csv`` into (a copy of) the bar table and return the whole table."""
-    path = working_bar_table(spark, tables_dir, table_path)
-    load_landing_lines(spark, read_table(spark, tables_dir, "landed_csv"), path)
+    path, seed = _target(spark, tables_dir, table_path)
+    load_landing_lines(spark, read_table(spark, tables_dir, "landed_csv"), path, seed)
     return read_bar_table(spark, path)
 
 
 def load_backfill(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Load ``history_csv`` into (a copy of) the bar table and return the whole table."""
-    path = working_bar_table(spark, tables_dir, table_path)
-    load_backfill_lines(spark, read_table(spark, tables_dir, "history_csv"), path)
+    path, seed = _target(spark, tables_dir, table_path)
+    load_backfill_lines(spark, read_table(spark, tables_dir, "history_csv"), path, seed)
     return read_bar_table(spark, path)
 
 

@@ -25,9 +25,15 @@ def with_trade_day(bars: DataFrame) -> DataFrame:
 
 
 def upsert_bars(spark: SparkSession, bars: DataFrame, path: str,
-                order_by: list[Column] | None = None) -> DataFrame:
-    """Upsert bars (the seven stored columns plus ordering columns) into the bar table."""
-    return upsert(spark, with_trade_day(bars), path, BAR_KEY, "trade_day", BAR_TABLE_COLUMNS, order_by)
+                order_by: list[Column] | None = None, seed: DataFrame | None = None) -> DataFrame:
+    """Upsert bars (the seven stored columns plus ordering columns) into the bar table.
+
+    ``seed`` gives the stored bars of a table not written yet; the seed and
+    the load are merged and written once.
+    """
+    base = with_trade_day(seed.select(*BAR_COLUMNS)) if seed is not None else None
+    return upsert(spark, with_trade_day(bars), path, BAR_KEY, "trade_day", BAR_TABLE_COLUMNS, order_by,
+                  base=base)
 
 
 def create_bar_table(spark: SparkSession, path: str, seed: DataFrame | None = None) -> None:

@@ -60,7 +60,8 @@ def _touched(winners: DataFrame, partition_col: str) -> list:
 
 def upsert(spark: SparkSession, incoming: DataFrame, path: str, key: list[str],
            partition_col: str, columns: list[str], order_by: list[Column] | None = None,
-           compare_stored: bool = False, files_per_partition: int = 1) -> DataFrame:
+           compare_stored: bool = False, files_per_partition: int = 1,
+           base: DataFrame | None = None) -> DataFrame:
     """Merge ``incoming`` into the Parquet table at ``path`` and return the incoming winners.
 
     ``incoming`` must hold ``columns`` (the table's columns, partition column
@@ -70,6 +71,8 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, key: list[str],
     rows compete with incoming ones on ``order_by``, so the table converges
     to the same rows however its input is cut into loads.
     ``files_per_partition`` spreads a large partition over that many files.
+    ``base`` gives the rows of a table that does not exist yet (its seed):
+    the seed and the load are then merged and written in one pass.
     """
     order_cols = [c for c in incoming.columns if c not in columns]
     staged = incoming.select(*columns, *[F.col(c) for c in order_cols])
@@ -77,7 +80,7 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, key: list[str],
     winners = winners.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _merge(spark, winners, path, key, partition_col, columns,
-               order_by if compare_stored else None, files_per_partition)
+               order_by if compare_stored else None, files_per_partition, base)
     finally:
         winners.unpersist()
     return winners
@@ -92,16 +95,20 @@ def _spread(df: DataFrame, partition_col: str, key: list[str], files: int) -> Da
 
 def _merge(spark: SparkSession, winners: DataFrame, path: str, key: list[str],
            partition_col: str, columns: list[str], stored_order: list[Column] | None,
-           files: int) -> None:
+           files: int, base: DataFrame | None = None) -> None:
     writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if not table_exists(spark, path):
+    exists = table_exists(spark, path)
+    if not exists and base is None:
         (_spread(winners, partition_col, key, files).write.mode("overwrite").options(**writer_opts)
          .partitionBy(partition_col).parquet(path))
         return
-    touched = _touched(winners, partition_col)
-    if not touched:
-        return
-    stored = spark.read.parquet(path).filter(F.col(partition_col).isin(touched)).select(*columns)
+    if exists:
+        touched = _touched(winners, partition_col)
+        if not touched:
+            return
+        stored = spark.read.parquet(path).filter(F.col(partition_col).isin(touched)).select(*columns)
+    else:
+        stored = winners_per_key(base.select(*columns), key, []).select(*columns)
     if stored_order is not None:
         merged = winners_per_key(stored.unionByName(winners), key, stored_order).select(*columns)
     else:
