@@ -35,11 +35,15 @@ def mark_late(ticks: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
 
 def merge_first_copies(spark: SparkSession, batch: DataFrame, store: str) -> list:
     """Merge a batch's usable ticks into the first-copy store; returns the touched trade days."""
-    rows = mark_late(usable_ticks(spread_input(batch))).select(*STORE_COLUMNS)
-    first = [-F.unix_micros("timestamp"), -F.col("partition"), -F.col("offset")]
-    winners = upsert(spark, rows, store, ["trade_day", "value"], "trade_day", STORE_COLUMNS, first,
-                     compare_stored=True, files_per_partition=4)
-    return [r[0] for r in winners.select("trade_day").distinct().collect()]
+    rows = mark_late(usable_ticks(spread_input(batch))).select(*STORE_COLUMNS).persist()
+    try:
+        days = [r[0] for r in rows.select("trade_day").distinct().collect()]
+        first = [-F.unix_micros("timestamp"), -F.col("partition"), -F.col("offset")]
+        upsert(spark, rows, store, ["trade_day", "value"], "trade_day", STORE_COLUMNS, first,
+               compare_stored=True, files_per_partition=4)
+    finally:
+        rows.unpersist()
+    return days
 
 
 def bars_of_days(store_rows: DataFrame) -> DataFrame:
