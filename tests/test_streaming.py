@@ -4,7 +4,6 @@ import datetime as dt
 import math
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from quotelake.operators.ticks import bars_from_ticks
