@@ -199,10 +199,15 @@ def _predict(vec, models, rows: DataFrame) -> DataFrame:
     return out.drop("features")
 
 
-def _close_mape(scored: DataFrame, weight: float) -> float | None:
+def _close_mape_expr(weight: float):
     pred = F.col("close") * F.exp(F.lit(weight) * F.col("p_y_close"))
-    err = F.abs(pred - F.col("next_close")) / F.col("next_close")
-    return scored.agg(F.avg(err)).first()[0]
+    return F.avg(F.abs(pred - F.col("next_close")) / F.col("next_close"))
+
+
+def _close_mapes(scored: DataFrame, weights) -> dict:
+    """Mean absolute percentage error of close for several shrink weights, in one pass."""
+    row = scored.agg(*[_close_mape_expr(w).alias(f"w{i}") for i, w in enumerate(weights)]).first()
+    return {w: row[f"w{i}"] for i, w in enumerate(weights)}
 
 
 WEIGHTS = (0.0, 0.25, 0.5, 0.75, 1.0)
@@ -238,17 +243,14 @@ def predict_next_bar(bars: DataFrame, holdout: int = 20, min_rows: int = 20):
     weight = 0.0
     if fit_part.limit(len(FEATURE_COLS) + 2).count() > len(FEATURE_COLS) + 1 and valid_part.limit(1).count():
         vec, mc = _fit(fit_part, "y_close")
-        scored = _predict(vec, [mc], valid_part).persist()
-        errors = {w: _close_mape(scored, w) for w in WEIGHTS}
-        scored.unpersist()
+        errors = _close_mapes(_predict(vec, [mc], valid_part), WEIGHTS)
         weight = min(WEIGHTS, key=lambda w: (errors[w] if errors[w] is not None else math.inf, w))
 
     model_mape = baseline = None
     if pre.limit(len(FEATURE_COLS) + 2).count() > len(FEATURE_COLS) + 1 and test_part.limit(1).count():
         vec, mc = _fit(pre, "y_close")
-        scored = _predict(vec, [mc], test_part).persist()
-        model_mape, baseline = _close_mape(scored, weight), _close_mape(scored, 0.0)
-        scored.unpersist()
+        both = _close_mapes(_predict(vec, [mc], test_part), sorted({weight, 0.0}))
+        model_mape, baseline = both[weight], both[0.0]
 
     spark = bars.sparkSession
     report = spark.createDataFrame([(weight, model_mape, baseline)],
