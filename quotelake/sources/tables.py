@@ -24,10 +24,12 @@ def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     a small file with a single row group would otherwise be parsed by one
     task while every other core idles.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool | None = None) -> DataFrame:
