@@ -86,11 +86,20 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, key: list[str],
     return winners
 
 
+def write_tasks(df: DataFrame) -> int:
+    """Tasks for a partitioned write: the session's shuffle partitions.
+
+    An explicit count keeps adaptive execution from coalescing a small
+    write into one task that would create every partition's file in turn.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _spread(df: DataFrame, partition_col: str, key: list[str], files: int) -> DataFrame:
     if files <= 1:
-        return df.repartition(partition_col)
+        return df.repartition(write_tasks(df), partition_col)
     salt = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(files))
-    return df.repartition(partition_col, salt)
+    return df.repartition(write_tasks(df), partition_col, salt)
 
 
 def _merge(spark: SparkSession, winners: DataFrame, path: str, key: list[str],

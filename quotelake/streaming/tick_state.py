@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.operators.ticks import ORDER_KEY, usable_ticks
 from quotelake.operators.topic_audit import tick_rate_per_minute
-from quotelake.sinks.keyed_table import upsert
+from quotelake.sinks.keyed_table import upsert, write_tasks
 from quotelake.sources.tables import spread_input
 
 STORE_COLUMNS = ["trade_day", "value", "timestamp", "partition", "offset", "symbol", "time",
@@ -71,7 +71,7 @@ def top_movers(store_rows: DataFrame, n: int = 10) -> DataFrame:
 
 
 def _rewrite_days(df: DataFrame, path: str) -> None:
-    (df.repartition("trade_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.repartition(write_tasks(df), "trade_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("trade_day").parquet(path))
 
 
