@@ -82,35 +82,43 @@ def board_order(board: str) -> list[Column]:
     raise ValueError(f"unknown board {board!r}")
 
 
-def top_board(bars: DataFrame, board: str, n: int = 10) -> DataFrame:
-    """The first n bars of one leaderboard, with ``board`` and ``rank``."""
+def top_board(bars: DataFrame, board: str, n: int = 10, drop_undefined: bool = False) -> DataFrame:
+    """The first n bars of one leaderboard, with ``board`` and ``rank``.
+
+    By default a NULL or NaN change takes part (NaN sorts first among
+    gainers, NULL first among losers); ``drop_undefined`` leaves such bars
+    out of the gainers and losers.
+    """
     ranked = with_change(bars) if "change" not in bars.columns else bars
+    if drop_undefined and board in ("gainers", "losers"):
+        ranked = ranked.filter(F.col("change").isNotNull() & ~F.isnan("change"))
     w = Window.orderBy(*board_order(board))
     top = ranked.orderBy(*board_order(board)).limit(n)
     return (top.withColumn("rank", F.row_number().over(w).cast("int"))
             .withColumn("board", F.lit(board)))
 
 
-def top_gainers(bars: DataFrame, day, n: int = 10, zone: str = "UTC") -> DataFrame:
-    return top_board(filter_trading_day(bars, day, zone), "gainers", n)
+def top_gainers(bars: DataFrame, day, n: int = 10, zone: str = "UTC", drop_undefined: bool = False) -> DataFrame:
+    return top_board(filter_trading_day(bars, day, zone), "gainers", n, drop_undefined)
 
 
-def top_losers(bars: DataFrame, day, n: int = 10, zone: str = "UTC") -> DataFrame:
-    return top_board(filter_trading_day(bars, day, zone), "losers", n)
+def top_losers(bars: DataFrame, day, n: int = 10, zone: str = "UTC", drop_undefined: bool = False) -> DataFrame:
+    return top_board(filter_trading_day(bars, day, zone), "losers", n, drop_undefined)
 
 
 def top_volume(bars: DataFrame, day, n: int = 10, zone: str = "UTC") -> DataFrame:
     return top_board(filter_trading_day(bars, day, zone), "volume", n)
 
 
-def daily_report(bars: DataFrame, day, n: int = 10, zone: str = "UTC") -> DataFrame:
+def daily_report(bars: DataFrame, day, n: int = 10, zone: str = "UTC",
+                 drop_undefined: bool = False) -> DataFrame:
     """Top-n gainers, losers and volume of one day, as one DataFrame.
 
     The day filter is applied once, before ``change`` is computed; each board
     is a TakeOrderedAndProject over that one day's bars.
     """
     day_bars = with_change(filter_trading_day(bars.select(*BAR_COLUMNS), day, zone))
-    boards = [top_board(day_bars, b, n) for b in BOARDS]
+    boards = [top_board(day_bars, b, n, drop_undefined) for b in BOARDS]
     out = boards[0].unionByName(boards[1]).unionByName(boards[2])
     return out.select("board", "rank", *BAR_COLUMNS, "change")
 

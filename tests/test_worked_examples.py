@@ -45,6 +45,10 @@ def test_leaderboards_order_nan_null_and_ties(spark):
     change = {r.symbol: r.change for r in report if r.board == "gainers"}
     assert change["AAA"] == 25.0 and change["BBB"] == -25.0 and change["FUND0001"] == 12.5
     assert change["ZRO"] is None and change["NNN"] != change["NNN"]
+    strict = R.daily_report(bars, "2024-01-15", drop_undefined=True).collect()
+    for b in ("gainers", "losers"):
+        assert {r.symbol for r in strict if r.board == b} == {"AAA", "BBB", "CCC", "DDD", "FUND0001"}
+    assert len([r for r in strict if r.board == "volume"]) == 7
     local = {r.symbol for r in R.daily_report(bars, "2024-01-16", zone="Asia/Ho_Chi_Minh").collect()}
     assert local == {"FUND0001"}
     hist = R.symbol_history(bars, "AAA").collect()
