@@ -19,10 +19,10 @@ from quotelake.plans import reports
 
 
 def run_report(spark: SparkSession, tables_dir: str, verb: str, argument: str,
-               n: int = 10, zone: str = "UTC") -> DataFrame:
+               n: int = 10, zone: str = "UTC", drop_undefined: bool = False) -> DataFrame:
     """Dispatch a report verb to its job."""
     if verb == "statistic":
-        return reports.daily_report(spark, tables_dir, argument, n, zone)
+        return reports.daily_report(spark, tables_dir, argument, n, zone, drop_undefined)
     if verb == "history":
         return reports.symbol_history(spark, tables_dir, argument, n)
     raise ValueError(f"unknown verb {verb!r}; expected 'statistic' or 'history'")
@@ -35,10 +35,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tables", required=True, help="folder holding stock_bars.parquet")
     parser.add_argument("-n", type=int, default=10)
     parser.add_argument("--zone", default="UTC")
+    parser.add_argument("--drop-undefined", action="store_true",
+                        help="leave bars with an undefined change out of the gainers and losers")
     args = parser.parse_args(argv)
     from quotelake.session import build_session
     spark = build_session()
-    run_report(spark, args.tables, args.verb, args.argument, args.n, args.zone) \
+    run_report(spark, args.tables, args.verb, args.argument, args.n, args.zone, args.drop_undefined) \
         .show(3 * args.n, truncate=False)
     return 0
 

@@ -12,9 +12,9 @@ DEFAULT_DAY = "2024-05-15"
 
 
 def daily_report(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, n: int = 10,
-                 zone: str = "UTC") -> DataFrame:
+                 zone: str = "UTC", drop_undefined: bool = False) -> DataFrame:
     """Ten top gainers, losers and volume bars of one day (verb ``statistic``)."""
-    return R.daily_report(read_table(spark, tables_dir, "stock_bars"), day, n, zone)
+    return R.daily_report(read_table(spark, tables_dir, "stock_bars"), day, n, zone, drop_undefined)
 
 
 def smallest_symbol(bars: DataFrame) -> str | None:
