@@ -88,11 +88,6 @@ def offset_date(ts, offset_hours: int) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def date_to_utc_midnight(day) -> Column:
-    """Midnight UTC of a date, as a timestamp."""
-    return F.timestamp_micros(F.unix_date(_c(day)).cast("long") * F.lit(MICROS_PER_DAY))
-
-
 def local_time_instant(day, hhmmss, offset_hours: int) -> Column:
     """The instant of a local time of day on a date at a fixed UTC offset."""
     parts = F.split(_c(hhmmss), ":")

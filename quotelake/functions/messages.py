@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.columns import parse_decimal, parse_measure
-from quotelake.schemas import BAR_LINE_FIELDS, TICK_FIELDS, TICK_MEASURES
+from quotelake.functions.columns import parse_measure
+from quotelake.schemas import TICK_FIELDS, TICK_MEASURES
 
 
 def decoded_text(value: str = "value") -> Column:
@@ -38,11 +38,6 @@ def split_fields(text: Column | str, names: list[str]) -> list[Column]:
     return [F.get(parts, i).alias(name) for i, name in enumerate(names)]
 
 
-def field_count(text: Column | str) -> Column:
-    t = F.col(text) if isinstance(text, str) else text
-    return F.size(F.split(t, ",", -1))
-
-
 def split_ticks(messages: DataFrame, text: str = "text") -> DataFrame:
     """Add the ten tick fields as text, in wire order."""
     return messages.select("*", *split_fields(text, TICK_FIELDS))
@@ -53,16 +48,6 @@ def typed_tick_columns() -> list[Column]:
     return [parse_measure(F.col(m)).alias(m) for m in TICK_MEASURES]
 
 
-def split_bar_line(text: str = "text") -> list[Column]:
-    """The seven bar-line fields: symbol text, five doubles and the date text."""
-    fields = split_fields(text, BAR_LINE_FIELDS)
-    out = [fields[0]]
-    for i, name in enumerate(BAR_LINE_FIELDS[1:6], start=1):
-        out.append(parse_decimal(F.get(F.split(F.col(text), ",", -1), i)).alias(name))
-    out.append(fields[6].alias("trading_date_text"))
-    return out
-
-
 def encode_line(columns: list[Column]) -> Column:
     """Join fields with commas, NULL as an empty field, as UTF-8 bytes.
 

@@ -71,11 +71,6 @@ def reconcile_bars_with_ticks(spark: SparkSession, tables_dir: str) -> DataFrame
                                                  read_table(spark, tables_dir, "bar_feed"))
 
 
-def tick_rate_per_minute_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-minute arrival monitor computed over the whole topic dump at once."""
-    return topic_audit.tick_rate_per_minute(_ticks(spark, tables_dir))
-
-
 def session_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticks, volume and VWAP per trade day, symbol and trading session."""
     return ticks.session_volume_profile(_ticks(spark, tables_dir))
