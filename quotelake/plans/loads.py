@@ -63,14 +63,17 @@ def load_backfill(spark: SparkSession, tables_dir: str, table_path: str | None =
 
 
 def backfill_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bar keys the historical files give more than once with different values."""
     return csv_lines.backfill_conflicts(read_table(spark, tables_dir, "history_csv"))
 
 
 def correction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bars the backfill and landing loads would change."""
     return csv_lines.correction_report(read_table(spark, tables_dir, "stock_bars"),
                                        read_table(spark, tables_dir, "landed_csv"),
                                        read_table(spark, tables_dir, "history_csv"))
 
 
 def landing_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: folder date, data lines, bytes, header check, repeats."""
     return csv_lines.landing_file_stats(read_table(spark, tables_dir, "landed_csv"), LANDING_HEADER)

@@ -15,14 +15,17 @@ def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def return_correlation(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """Pairwise correlation of daily returns among the n most traded symbols."""
     return stats.return_correlation(_bars(spark, tables_dir), n)
 
 
 def market_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's beta, alpha and r-squared against the equal-weight market."""
     return stats.market_beta(_bars(spark, tables_dir))
 
 
 def symbol_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """K-means clusters of symbols by return, volatility and traded volume."""
     return stats.symbol_clusters(_bars(spark, tables_dir), k)
 
 
