@@ -226,3 +226,44 @@ def session_volume_profile(feed: DataFrame) -> DataFrame:
         F.sum(F.col("price") * F.col("volume")).alias("notional"))
     return out.select("trade_day", "symbol", "session", "ticks", "volume",
                       F.try_divide("notional", "volume").alias("vwap"))
+
+
+# Session minutes as slots: 09:00-11:29 are slots 0-149, 13:00-14:29 slots 150-239.
+SESSION_SLOTS = [(9 * 60, 11 * 60 + 30), (13 * 60, 14 * 60 + 30)]
+
+
+def session_slot(time_col) -> F.Column:
+    """The session slot of a local HH:MM:SS trade time, NULL outside the sessions."""
+    parts = F.split(time_col, ":")
+    minute = F.get(parts, 0).cast("int") * 60 + F.get(parts, 1).cast("int")
+    slot, base = None, 0
+    for start, end in SESSION_SLOTS:
+        cond = (minute >= start) & (minute < end)
+        value = minute - F.lit(start) + F.lit(base)
+        slot = F.when(cond, value) if slot is None else slot.when(cond, value)
+        base += end - start
+    return slot
+
+
+def session_silence(feed: DataFrame) -> DataFrame:
+    """Per trade day and symbol with usable ticks: session minutes with no trade, and the longest run.
+
+    Active minutes are found with a distinct (partial before the shuffle);
+    the longest silent run comes from the gaps between consecutive active
+    slots, a window over at most one row per session minute.
+    """
+    total = sum(end - start for start, end in SESSION_SLOTS)
+    ticks = usable_ticks(feed).select("trade_day", "symbol", session_slot(F.col("time")).alias("slot"))
+    days = ticks.select("trade_day", "symbol").distinct()
+    active = ticks.filter(F.col("slot").isNotNull()).select("trade_day", "symbol", "slot").distinct()
+    w = Window.partitionBy("trade_day", "symbol").orderBy("slot")
+    gaps = active.withColumn("gap", F.col("slot") - F.coalesce(F.lag("slot").over(w), F.lit(-1)) - 1) \
+        .withColumn("tail", F.when(F.lead("slot").over(w).isNull(), F.lit(total - 1) - F.col("slot")))
+    per = gaps.groupBy("trade_day", "symbol").agg(
+        F.count(F.lit(1)).alias("active_minutes"),
+        F.greatest(F.max("gap"), F.max("tail")).alias("longest_silence"))
+    out = days.join(per, ["trade_day", "symbol"], "left")
+    active_n = F.coalesce(F.col("active_minutes"), F.lit(0)).cast("int")
+    return out.select("trade_day", "symbol", active_n.alias("active_minutes"),
+                      (F.lit(total) - active_n).alias("silent_minutes"),
+                      F.coalesce(F.col("longest_silence"), F.lit(total)).cast("int").alias("longest_silence"))

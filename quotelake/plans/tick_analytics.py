@@ -88,3 +88,8 @@ def reconcile_bars_with_ticks(spark: SparkSession, tables_dir: str) -> DataFrame
 def session_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticks, volume and VWAP per trade day, symbol and trading session."""
     return ticks.session_volume_profile(_ticks(spark, tables_dir))
+
+
+def session_silence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session minutes without a trade per trade day and symbol, and the longest silent run."""
+    return ticks.session_silence(_ticks(spark, tables_dir))

@@ -110,3 +110,19 @@ def test_typed_ticks_and_keyed_store(spark):
     assert kept["AAA_09:15:00"].price == 126.0
     assert [r.symbol for r in spark.read.parquet(rejects).collect()] == ["CCC"]
     assert spark.read.parquet(rejects).filter(F.col("batch_id") == 0).count() == 1
+
+
+def test_session_silence_edges(spark):
+    from quotelake.operators.ticks import session_silence
+    # Invented trades: AAA at the first and last session minutes, BBB only before the open,
+    # CCC just before and after the lunch break.
+    ts = dt.datetime(2024, 1, 15, 3, 0, 0)
+    lines = [b"AAA,10,100,0,0,0,0,True,0,09:00:05", b"AAA,10,100,0,0,0,0,True,0,14:29:59",
+             b"BBB,5,100,0,0,0,0,True,0,08:59:59", b"CCC,7,100,0,0,0,0,True,0,11:29:00",
+             b"CCC,7,100,0,0,0,0,True,0,13:00:00"]
+    rows = [(None, bytearray(v), "t", 0, i, ts, 0) for i, v in enumerate(lines)]
+    got = {r.symbol: (r.active_minutes, r.silent_minutes, r.longest_silence)
+           for r in session_silence(spark.createDataFrame(rows, TOPIC_SCHEMA)).collect()}
+    assert got["AAA"] == (2, 238, 238)
+    assert got["BBB"] == (0, 240, 240)
+    assert got["CCC"] == (2, 238, 149)
