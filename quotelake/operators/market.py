@@ -117,3 +117,18 @@ def approx_change_quantiles(bars: DataFrame, accuracy: int = 10_000) -> DataFram
     out = b.groupBy("trade_day").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return out.select("trade_day", "n", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"),
                       F.col("q")[2].alias("p90"))
+
+
+def weekly_breadth(weekly: DataFrame) -> DataFrame:
+    """Per calendar week: symbols whose weekly bar rose, fell, stayed flat or is undefined.
+
+    Takes weekly bars (``bar_series.resample(bars, 'week')``): a week is
+    undefined for a symbol when its weekly open or close is missing.
+    """
+    defined = F.col("open").isNotNull() & F.col("close").isNotNull()
+    return weekly.groupBy("week_start").agg(
+        F.count_if(defined & (F.col("close") > F.col("open"))).alias("advancers"),
+        F.count_if(defined & (F.col("close") < F.col("open"))).alias("decliners"),
+        F.count_if(defined & (F.col("close") == F.col("open"))).alias("unchanged"),
+        F.count_if(~defined).alias("undefined"),
+        F.count(F.lit(1)).alias("symbols"))

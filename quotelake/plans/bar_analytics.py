@@ -117,3 +117,8 @@ def approx_change_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bar_quality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored bar with its failed price and volume checks."""
     return bar_quality.bar_quality_check(_bars(spark, tables_dir))
+
+
+def weekly_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar week: symbols whose weekly bar rose, fell, stayed flat or is undefined."""
+    return market.weekly_breadth(bar_series.resample(_bars(spark, tables_dir), "week"))

@@ -25,6 +25,7 @@ JOBS = [
     (J.period_highs, ["symbol", "trading_date"]),
     (J.weekly_bars, ["symbol", "week_start"]),
     (J.monthly_bars, ["symbol", "month_start"]),
+    (J.weekly_breadth, ["week_start"]),
     (J.bar_quality_check, ["symbol", "trading_date"]),
     (J.duplicate_day_bars, ["symbol", "local_day"]),
 ]
