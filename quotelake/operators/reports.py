@@ -138,22 +138,37 @@ def _ranked_per_group(df: DataFrame, group: list[str], order: list[Column], n: i
              .withColumn("rank", F.col("rank").cast("int"))
 
 
+def _board_sort_key(board: str) -> Column:
+    """A (rank class, value) key that sorts ascending like ``board_order(board)``.
+
+    Rank class 0 holds NaN for the descending boards and 2 holds it for the
+    losers; NULL goes last on gainers and volume, first on losers.
+    """
+    value = F.col("volume") if board == "volume" else F.col("change")
+    nan_class, null_class = (2, 0) if board == "losers" else (0, 2)
+    cls = F.when(value.isNull(), null_class).when(F.isnan(value), nan_class).otherwise(1)
+    num = value if board == "losers" else -value
+    return F.struct(cls.alias("c"), F.when(cls == 1, num).alias("v"))
+
+
 def daily_leaders_all_days(bars: DataFrame, n: int = 10) -> DataFrame:
     """The three top-n boards for every UTC trading day at once.
 
-    Each board is its own ``row_number() <= n`` per day, so Spark applies a
-    partial group limit on the map side; only n rows per day and input
-    partition reach the shuffle however large a day is.
+    The bars are read once and fanned out to the three boards, each with a
+    sort key that orders like its board; one ``row_number() <= n`` over
+    (trade_day, board) then runs with a partial group limit on the map side,
+    so only n rows per day, board and input partition reach the shuffle.
     """
     base = with_change(bars.select("symbol", "trading_date", "open", "close", "volume")) \
         .withColumn("trade_day", utc_date("trading_date"))
-    parts = []
-    for board in BOARDS:
-        parts.append(_ranked_per_group(base, ["trade_day"], board_order(board), n)
-                     .withColumn("board", F.lit(board)))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.select("trade_day", "board", "rank", "symbol", "trading_date", "open",
-                      "close", "volume", "change")
+    fan = F.explode(F.array(*[F.struct(F.lit(b).alias("board"), _board_sort_key(b).alias("key"))
+                              for b in BOARDS]))
+    boards = base.select("*", fan.alias("b")).select("*", "b.board", "b.key").drop("b")
+    w = Window.partitionBy("trade_day", "board").orderBy(
+        F.col("key.c"), F.col("key.v"), F.col("symbol"), F.col("trading_date"))
+    ranked = boards.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+    return ranked.select("trade_day", "board", F.col("rank").cast("int"), "symbol", "trading_date", "open",
+                         "close", "volume", "change")
 
 
 def latest_bars_all_symbols(bars: DataFrame, n: int = 10) -> DataFrame:
