@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from quotelake.llm.batches import map_texts, stored
 from quotelake.llm.decontamination import words
 
-#: Words that the models tell apart; all others are one more symbol. This bounds the models' size.
-VOCABULARY = 4_000
+#: Words that the models tell apart; all others are one more symbol. The square of this bounds the models' size.
+VOCABULARY = 1_000
 #: Weight of the unigram model in the smoothed bigram model, as pseudo-counts.
 SMOOTHING = 20.0
 
@@ -50,22 +50,11 @@ class PairCoder:
         return codes[:-1] * self.size + codes[1:] if said else codes[:0]
 
 
-def log_ratios(pairs: np.ndarray, target: np.ndarray, background: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Background loss less target loss of a token: what seen pairs add, by token, and by predecessor.
-
-    With counts c, unigram chance p and smoothing s a pair's chance is
-    (c(ab) + s p(b)) / (c(a) + s). For unseen pairs only p(b) and c(a) matter;
-    the first result corrects this for the seen ``pairs``.
-    """
-    first, second = pairs // size, pairs % size
-    extra, by_token, by_first = 0, 0, 0
-    for counts, sign in ((target, 1), (background, -1)):
-        unigram = np.bincount(second, counts, size) + 1
-        chance = unigram / unigram.sum()
-        by_token = by_token + sign * np.log(chance)
-        by_first = by_first - sign * np.log(np.bincount(first, counts, size) + SMOOTHING)
-        extra = extra + sign * np.log1p(counts / (SMOOTHING * chance[second]))
-    return extra, by_token, by_first
+def token_losses(counts: np.ndarray) -> np.ndarray:
+    """The loss of each token (column) after each predecessor (row), from the counts of such pairs."""
+    unigram = counts.sum(0) + 1
+    chance = (counts + SMOOTHING * unigram / unigram.sum()) / (counts.sum(1, keepdims=True) + SMOOTHING)
+    return -np.log(chance)
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, keep: list[str], id_column: str = "doc_id",
@@ -94,20 +83,17 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, keep: list[str]
 
     in_target = ids.join(wanted, ids._id == wanted._wanted, "left_semi")
     both = stored(counted(ids).join(counted(in_target).withColumnRenamed("n", "n_target"), "pair", "left"), "pair-counts")
-    known = both.select("pair", "n", F.coalesce("n_target", F.lit(0)).alias("n_target")).toPandas().sort_values("pair")
-    pairs = known["pair"].to_numpy(np.int64)
-    model = log_ratios(pairs, known["n_target"].to_numpy(float), known["n"].to_numpy(float), coder.size)
-    ratios = spark.sparkContext.broadcast((pairs, *(np.asarray(x, np.float32) for x in model)))
+    known = both.toPandas()
+    counts = np.zeros((2, coder.size**2))
+    counts[:, known["pair"]] = known["n"], known["n_target"].fillna(0)
+    background, good = (token_losses(c.reshape(coder.size, -1)) for c in counts)
+    gains = spark.sparkContext.broadcast((background - good).astype(np.float32).ravel())
 
     def score(texts: list[str]) -> list[list]:
-        seen, extra, by_token, by_first = ratios.value
         found = [shared.value.pairs(t) for t in texts]
         sizes = np.array([len(f) for f in found])
         every = np.concatenate(found)
-        if not len(every):
-            return [[0] * len(texts), [0.0] * len(texts)]
-        each = extra[np.searchsorted(seen, every)] + by_token[every % shared.value.size] + by_first[every // shared.value.size]
-        sums = np.diff(np.concatenate([[0], np.cumsum(each, dtype=float)])[np.concatenate([[0], np.cumsum(sizes)])])
+        sums = np.diff(np.concatenate([[0], np.cumsum(gains.value[every], dtype=float)])[np.concatenate([[0], np.cumsum(sizes)])])
         return [sizes.tolist(), (sums / np.maximum(sizes, 1)).tolist()]
 
     return map_texts(docs, keep, text_column, "n_tokens bigint, score double", score)
