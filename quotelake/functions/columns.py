@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An ISO-8601 instant with an explicit zone designator.
 ISO_INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 )
-BARE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_OF_DAY_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+BARE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_OF_DAY_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _c(col) -> Column:
@@ -53,7 +53,7 @@ def parse_decimal(text) -> Column:
     """Text to double: a decimal number, or 'nan' as NaN; anything else NULL."""
     t = _c(text)
     return (F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
-            .when(F.lower(t) == "nan", F.lit(float("nan"))))
+            .when(t == "nan", F.lit(float("nan"))))
 
 
 def parse_measure(text) -> Column:

@@ -180,29 +180,27 @@ def resample(bars: DataFrame, period: str) -> DataFrame:
 
 EMA_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("trading_date", T.TimestampType()),
-    T.StructField("close", T.DoubleType()), T.StructField("ema", T.DoubleType())])
+    T.StructField("close", T.DoubleType()), T.StructField("not_a_number", T.BooleanType()),
+    T.StructField("ema", T.DoubleType())])
 
 
 def _ema_group(alpha: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("trading_date", kind="stable")
         closes = pdf["close"].to_numpy(dtype="float64", na_value=np.nan)
-        out = np.full(len(closes), np.nan)
-        ema = np.nan
-        for i, c in enumerate(closes):
-            if not np.isnan(c):
-                ema = c if np.isnan(ema) else alpha * c + (1.0 - alpha) * ema
-            out[i] = ema
+        ema = pd.Series(closes).ewm(alpha=alpha, adjust=False, ignore_na=True).mean()
         return pd.DataFrame({"symbol": pdf["symbol"].to_numpy(), "trading_date": pdf["trading_date"].to_numpy(),
-                             "close": pdf["close"].to_numpy(), "ema": out})
+                             "close": closes, "not_a_number": pdf["not_a_number"].to_numpy(), "ema": ema.to_numpy()})
     return run
 
 
 def exponential_moving_average(bars: DataFrame, span: int = 10) -> DataFrame:
     """EMA of the close with alpha = 2 / (span + 1); non-numeric closes carry the last value."""
     alpha = 2.0 / (span + 1)
-    out = (bars.select("symbol", "trading_date", "close").groupBy("symbol")
-           .applyInPandas(_ema_group(alpha), EMA_SCHEMA))
+    # pandas does not tell NaN from NULL, so a flag carries the difference.
+    rows = bars.select("symbol", "trading_date", "close", F.coalesce(F.isnan("close"), F.lit(False)).alias("not_a_number"))
+    out = rows.groupBy("symbol").applyInPandas(_ema_group(alpha), EMA_SCHEMA)
+    out = out.withColumn("close", F.when(F.col("not_a_number"), F.lit(float("nan"))).otherwise(number_or_null("close")))
     return out.select("symbol", "trading_date", "close",
                       F.when(~F.isnan("ema"), F.col("ema")).alias(f"ema_{span}"))
 

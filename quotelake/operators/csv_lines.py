@@ -20,6 +20,10 @@ from quotelake.schemas import BACKFILL_NAMES, LANDING_NAMES
 _QUOTE_AWARE_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
+#: Tasks that the lines of one file are dealt over when they meet its header.
+FILE_SHARES = 64
+
+
 def unquote(field: Column) -> Column:
     """Strip one pair of surrounding double quotes and undo doubled quotes."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
@@ -49,7 +53,10 @@ def bind_by_header(lines: DataFrame, names: dict[str, str], splitter, trim_names
     if trim_names:
         headers = headers.withColumn("header", F.transform("header", lambda h: F.trim(h)))
     data = lines.filter(F.col("line_no") != 1).withColumn("fields", splitter(F.col("line")))
-    joined = data.join(headers, "path", "left")
+    # One file may hold most lines: deal its lines over several tasks, each with a copy of the header.
+    headers = headers.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(FILE_SHARES - 1))))
+    data = data.withColumn("share", F.pmod("line_no", F.lit(FILE_SHARES)))
+    joined = data.join(headers, ["path", "share"], "left")
     cols = []
     for header_name, column in names.items():
         pos = F.array_position(F.col("header"), F.lit(header_name))
@@ -133,12 +140,12 @@ def landing_file_stats(lines: DataFrame, header: str) -> DataFrame:
     folder = F.try_to_date(F.concat_ws("-", F.get(seg, n - 4), F.get(seg, n - 3), F.get(seg, n - 2)),
                            "y-M-d")
     order = F.struct(file_epoch(F.col("path")).alias("e"), F.col("path"), F.col("line_no"))
-    data = lines.filter(F.col("line_no") != 1).withColumn("pos", order)
+    data = (lines.filter(F.col("line_no") != 1).withColumn("pos", order)
+            .groupBy("path", "line").agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("pos")))
     first = data.groupBy("line").agg(F.min("pos").alias("first_pos"))
-    marked = data.join(first, "line").withColumn("repeated", F.col("pos") > F.col("first_pos"))
-    per_file_data = marked.groupBy("path").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count_if("repeated").alias("repeated"))
+    repeated = F.col("n") - (F.col("pos") == F.col("first_pos")).cast("long")
+    per_file_data = data.join(first, "line").groupBy("path").agg(
+        F.sum("n").alias("data_lines"), F.sum(repeated).alias("repeated"))
     per_file = lines.groupBy("path").agg(
         F.sum(F.octet_length("line") + 1).alias("bytes"),
         F.max(F.when(F.col("line_no") == 1, F.col("line") == F.lit(header))).alias("header_ok"))

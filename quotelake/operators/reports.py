@@ -17,7 +17,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.columns import percent_change, utc_date
+from quotelake.functions.columns import is_number, percent_change, utc_date
 from quotelake.schemas import BAR_COLUMNS
 
 BOARDS = ("gainers", "losers", "volume")
@@ -114,13 +114,11 @@ def daily_report(bars: DataFrame, day, n: int = 10, zone: str = "UTC",
                  drop_undefined: bool = False) -> DataFrame:
     """Top-n gainers, losers and volume of one day, as one DataFrame.
 
-    The day filter is applied once, before ``change`` is computed; each board
-    is a TakeOrderedAndProject over that one day's bars.
+    The day's bars are read once and fanned out to the three boards; each
+    task keeps its n best rows of a board before they are shuffled.
     """
-    day_bars = with_change(filter_trading_day(bars.select(*BAR_COLUMNS), day, zone))
-    boards = [top_board(day_bars, b, n, drop_undefined) for b in BOARDS]
-    out = boards[0].unionByName(boards[1]).unionByName(boards[2])
-    return out.select("board", "rank", *BAR_COLUMNS, "change")
+    ranked = _boards(with_change(filter_trading_day(bars, day, zone).select(*BAR_COLUMNS)), [], n, drop_undefined)
+    return ranked.select("board", "rank", *BAR_COLUMNS, "change")
 
 
 def symbol_history(bars: DataFrame, ticker: str, n: int = 10) -> DataFrame:
@@ -161,14 +159,21 @@ def daily_leaders_all_days(bars: DataFrame, n: int = 10) -> DataFrame:
     """
     base = with_change(bars.select("symbol", "trading_date", "open", "close", "volume")) \
         .withColumn("trade_day", utc_date("trading_date"))
+    return _boards(base, ["trade_day"], n).select("trade_day", "board", "rank", "symbol", "trading_date", "open",
+                                                  "close", "volume", "change")
+
+
+def _boards(bars: DataFrame, group: list[str], n: int, drop_undefined: bool = False) -> DataFrame:
+    """The n best bars of every group and board, with ``board`` and ``rank``."""
     fan = F.explode(F.array(*[F.struct(F.lit(b).alias("board"), _board_sort_key(b).alias("key"))
                               for b in BOARDS]))
-    boards = base.select("*", fan.alias("b")).select("*", "b.board", "b.key").drop("b")
-    w = Window.partitionBy("trade_day", "board").orderBy(
+    boards = bars.select("*", fan.alias("b")).select("*", "b.board", "b.key").drop("b")
+    if drop_undefined:
+        boards = boards.filter((F.col("board") == "volume") | is_number("change"))
+    w = Window.partitionBy(*group, "board").orderBy(
         F.col("key.c"), F.col("key.v"), F.col("symbol"), F.col("trading_date"))
     ranked = boards.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
-    return ranked.select("trade_day", "board", F.col("rank").cast("int"), "symbol", "trading_date", "open",
-                         "close", "volume", "change")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def latest_bars_all_symbols(bars: DataFrame, n: int = 10) -> DataFrame:

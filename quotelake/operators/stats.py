@@ -9,6 +9,7 @@ k centroids of the clustering and the fitted coefficients of the model.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame, Window
@@ -39,18 +40,21 @@ def return_correlation(bars: DataFrame, n: int = 100, min_days: int = 20) -> Dat
 
     The set has a fixed size n, so a day contributes at most n (n - 1) / 2
     pairs however large the table grows; pairs are joined on the day and
-    aggregated with combinable moments.
+    aggregated with combinable moments. Pairs without a common day have 0 days.
     """
     chosen = F.broadcast(top_volume_symbols(bars, n))
+    every = (chosen.select(F.col("symbol").alias("symbol_a"))
+             .join(chosen.select(F.col("symbol").alias("symbol_b")), F.col("symbol_a") < F.col("symbol_b")))
     rets = numeric_daily_returns(bars).join(chosen, "symbol", "left_semi")
     a = rets.select(F.col("symbol").alias("symbol_a"), "day", F.col("ret").alias("x"))
     b = rets.select(F.col("symbol").alias("symbol_b"), "day", F.col("ret").alias("y"))
     pairs = a.join(b, "day").filter(F.col("symbol_a") < F.col("symbol_b"))
     agg = pairs.groupBy("symbol_a", "symbol_b").agg(
-        F.count(F.lit(1)).alias("days"), F.corr("x", "y").alias("c"),
-        F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"))
-    ok = (F.col("days") >= min_days) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    return agg.select("symbol_a", "symbol_b", "days", F.when(ok, F.col("c")).alias("corr"))
+        F.count(F.lit(1)).alias("days"), F.covar_pop("x", "y").alias("cov"),
+        F.stddev_pop("x").alias("sx"), F.stddev_pop("y").alias("sy"))
+    corr = F.when(F.col("days") >= min_days, F.try_divide("cov", F.col("sx") * F.col("sy")))
+    return (every.join(agg, ["symbol_a", "symbol_b"], "left")
+            .select("symbol_a", "symbol_b", F.coalesce("days", F.lit(0)).alias("days"), corr.alias("corr")))
 
 
 def market_beta(bars: DataFrame, min_days: int = 20) -> DataFrame:
@@ -65,13 +69,13 @@ def market_beta(bars: DataFrame, min_days: int = 20) -> DataFrame:
     agg = joined.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("days"), F.covar_pop("ret", "m").alias("cov"),
         F.var_pop("m").alias("vm"), F.avg("ret").alias("mr"), F.avg("m").alias("mm"),
-        F.corr("ret", "m").alias("c"))
+        F.var_pop("ret").alias("vr"))
     ok = (F.col("days") >= min_days) & (F.col("vm") > 0)
-    beta = F.col("cov") / F.col("vm")
+    beta = F.try_divide("cov", "vm")
     return agg.select("symbol", "days",
                       F.when(ok, beta).alias("beta"),
                       F.when(ok, F.col("mr") - beta * F.col("mm")).alias("alpha"),
-                      F.when(ok, F.col("c") * F.col("c")).alias("r2"))
+                      F.when(ok, F.try_divide(F.col("cov") * F.col("cov"), F.col("vm") * F.col("vr"))).alias("r2"))
 
 
 FEATURES = ["f_mean", "f_vol", "f_size"]
@@ -109,12 +113,13 @@ def _nearest(centroids: list[tuple[int, list[float]]]):
     return expr
 
 
-def kmeans_fixed_point(features: DataFrame, k: int = 8, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def kmeans_fixed_point(features: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Assign symbols to at most k clusters at a fixed point of the k-means rule.
 
     Spark ML's k-means|| gives the starting centres; Lloyd rounds then run
     until no symbol changes cluster, so every centroid is the mean of its
-    members and every member is nearest its own centroid. Only the k
+    members and every member is nearest its own centroid. Should rounding make
+    the centroids come back to an earlier state, that is an error. Only the k
     centroids are collected per round; the assignment stays distributed and
     is checkpointed every few rounds to keep the plan short.
     """
@@ -131,16 +136,21 @@ def kmeans_fixed_point(features: DataFrame, k: int = 8, seed: int = 7, max_round
     model = KMeans(k=k, seed=seed, featuresCol="v", maxIter=50, tol=1e-9).fit(vec)
     centroids = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
     assigned = features.withColumn("cluster", _nearest(centroids))
-    for round_no in range(max_rounds):
+    earlier = set()
+    for round_no in itertools.count():
         means = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()
         centroids = sorted((int(r["cluster"]), [float(r[f]) for f in FEATURES]) for r in means)
         nxt = assigned.withColumn("next", _nearest(centroids))
+        state = repr(centroids)
         if round_no % 5 == 4:
             nxt = nxt.checkpoint()
         changed = nxt.filter(F.col("next") != F.col("cluster")).limit(1).count()
         assigned = nxt.drop("cluster").withColumnRenamed("next", "cluster")
         if changed == 0:
             break
+        if state in earlier:
+            raise RuntimeError("the clusters do not settle")
+        earlier.add(state)
     cmap = {cid: c for cid, c in centroids}
     dist = None
     for cid, c in cmap.items():
@@ -199,18 +209,31 @@ def _predict(vec, models, rows: DataFrame) -> DataFrame:
     return out.drop("features")
 
 
-def _close_mape_expr(weight: float):
-    pred = F.col("close") * F.exp(F.lit(weight) * F.col("p_y_close"))
-    return F.avg(F.abs(pred - F.col("next_close")) / F.col("next_close"))
+def _close_errors(scored: DataFrame, weight: float):
+    """Mean absolute percentage errors of close, with the model at ``weight`` and with the previous close."""
+    predicted = F.col("close") * F.exp(F.lit(weight) * F.col("p_y_close"))
+    model, base = (F.abs(p - F.col("next_close")) / F.col("next_close") for p in (predicted, F.col("close")))
+    return scored.select("trading_date", model.alias("model"), base.alias("base"))
 
 
-def _close_mapes(scored: DataFrame, weights) -> dict:
-    """Mean absolute percentage error of close for several shrink weights, in one pass."""
-    row = scored.agg(*[_close_mape_expr(w).alias(f"w{i}") for i, w in enumerate(weights)]).first()
-    return {w: row[f"w{i}"] for i, w in enumerate(weights)}
+WEIGHTS = (0.25, 0.5, 0.75, 1.0)
+#: How many standard errors a weight's gain on the validation days must exceed.
+CLEAR_GAIN = 3.0
 
 
-WEIGHTS = (0.0, 0.25, 0.5, 0.75, 1.0)
+def _clear_weight(scored: DataFrame) -> float:
+    """The weight with the surest gain over the previous close, or 0 where none is clear.
+
+    Symbols move together on a day, so the gain is averaged by day first and
+    its noise is taken from the differences between days.
+    """
+    best = (CLEAR_GAIN, 0.0)
+    for weight in WEIGHTS:
+        days = _close_errors(scored, weight).groupBy("trading_date").agg(F.avg(F.col("base") - F.col("model")).alias("gain"))
+        n, mean, sd = days.agg(F.count("*"), F.avg("gain"), F.stddev_samp("gain")).first()
+        if n > 1 and sd and mean / (sd / math.sqrt(n)) > best[0]:
+            best = (mean / (sd / math.sqrt(n)), weight)
+    return best[1]
 
 
 def _labelled(rows: DataFrame) -> DataFrame:
@@ -224,8 +247,8 @@ def predict_next_bar(bars: DataFrame, holdout: int = 20, min_rows: int = 20):
     A linear model of the next log return of close and of open on five
     lagged returns, the day's range and body. Its predictions are shrunk
     toward the previous close by a weight chosen on a validation window that
-    precedes the held-out window, so the model is only trusted as far as it
-    beat the previous-close rule on data it was not fitted on. High and low
+    precedes the held-out window. The weight is 0, which predicts the previous
+    close, unless the model beats that rule there by more than chance would. High and low
     extend the predicted open and close by the average wicks, which keeps
     low <= open, close <= high and every price positive.
 
@@ -240,24 +263,25 @@ def predict_next_bar(bars: DataFrame, holdout: int = 20, min_rows: int = 20):
     valid_part = pre.filter(F.col("idx") + 1 > cut - holdout)
     test_part = labelled.filter(F.col("idx") + 1 > cut)
 
+    n_fit, n_valid, n_test = labelled.agg(*[F.count_if(part) for part in (
+        F.col("idx") + 1 <= cut - holdout, (F.col("idx") + 1 > cut - holdout) & (F.col("idx") + 1 <= cut),
+        F.col("idx") + 1 > cut)]).first()
     weight = 0.0
-    if fit_part.limit(len(FEATURE_COLS) + 2).count() > len(FEATURE_COLS) + 1 and valid_part.limit(1).count():
+    if n_fit and n_valid:
         vec, mc = _fit(fit_part, "y_close")
-        errors = _close_mapes(_predict(vec, [mc], valid_part), WEIGHTS)
-        weight = min(WEIGHTS, key=lambda w: (errors[w] if errors[w] is not None else math.inf, w))
+        weight = _clear_weight(_predict(vec, [mc], valid_part))
 
     model_mape = baseline = None
-    if pre.limit(len(FEATURE_COLS) + 2).count() > len(FEATURE_COLS) + 1 and test_part.limit(1).count():
+    if n_test and n_fit + n_valid:
         vec, mc = _fit(pre, "y_close")
-        both = _close_mapes(_predict(vec, [mc], test_part), sorted({weight, 0.0}))
-        model_mape, baseline = both[weight], both[0.0]
+        model_mape, baseline = _close_errors(_predict(vec, [mc], test_part), weight).agg(F.avg("model"), F.avg("base")).first()
 
     spark = bars.sparkSession
     report = spark.createDataFrame([(weight, model_mape, baseline)],
                                    "weight double, model_mape double, baseline_mape double")
 
     last = rows.filter(F.col("idx") == F.col("n_rows"))
-    if weight > 0 and labelled.limit(len(FEATURE_COLS) + 2).count() > len(FEATURE_COLS) + 1:
+    if weight > 0:
         vec, mc = _fit(labelled, "y_close")
         _, mo = _fit(labelled, "y_open")
         scored = _predict(vec, [mc, mo], last.na.fill(0.0, subset=FEATURE_COLS))
@@ -274,5 +298,4 @@ def predict_next_bar(bars: DataFrame, holdout: int = 20, min_rows: int = 20):
                          (F.greatest("open", "close") * F.lit(math.exp(up))).alias("high"),
                          (F.least("open", "close") * F.lit(math.exp(-down))).alias("low"),
                          "open", "close")
-    rows.unpersist()
     return preds, report

@@ -253,17 +253,15 @@ def session_silence(feed: DataFrame) -> DataFrame:
     slots, a window over at most one row per session minute.
     """
     total = sum(end - start for start, end in SESSION_SLOTS)
-    ticks = usable_ticks(feed).select("trade_day", "symbol", session_slot(F.col("time")).alias("slot"))
-    days = ticks.select("trade_day", "symbol").distinct()
-    active = ticks.filter(F.col("slot").isNotNull()).select("trade_day", "symbol", "slot").distinct()
+    slots = usable_ticks(feed).select("trade_day", "symbol", session_slot(F.col("time")).alias("slot")).distinct()
+    # A NULL slot stands for trades outside the sessions; it comes first and makes no gap.
     w = Window.partitionBy("trade_day", "symbol").orderBy("slot")
-    gaps = active.withColumn("gap", F.col("slot") - F.coalesce(F.lag("slot").over(w), F.lit(-1)) - 1) \
+    gaps = slots.withColumn("gap", F.col("slot") - F.coalesce(F.lag("slot").over(w), F.lit(-1)) - 1) \
         .withColumn("tail", F.when(F.lead("slot").over(w).isNull(), F.lit(total - 1) - F.col("slot")))
     per = gaps.groupBy("trade_day", "symbol").agg(
-        F.count(F.lit(1)).alias("active_minutes"),
+        F.count("slot").alias("active_minutes"),
         F.greatest(F.max("gap"), F.max("tail")).alias("longest_silence"))
-    out = days.join(per, ["trade_day", "symbol"], "left")
-    active_n = F.coalesce(F.col("active_minutes"), F.lit(0)).cast("int")
-    return out.select("trade_day", "symbol", active_n.alias("active_minutes"),
+    active_n = F.col("active_minutes").cast("int")
+    return per.select("trade_day", "symbol", active_n.alias("active_minutes"),
                       (F.lit(total) - active_n).alias("silent_minutes"),
                       F.coalesce(F.col("longest_silence"), F.lit(total)).cast("int").alias("longest_silence"))

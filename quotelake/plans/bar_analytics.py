@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import bar_quality, bar_series, market
+from quotelake.session import work_path
 from quotelake.sources.tables import read_table
 
 
@@ -115,8 +116,9 @@ def approx_change_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bar_quality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored bar with its failed price and volume checks."""
-    return bar_quality.bar_quality_check(_bars(spark, tables_dir))
+    """Every stored bar with its failed checks; passing and failing bars are also written to two tables."""
+    root = work_path(spark, "bar-quality")
+    return bar_quality.write_quality_split(_bars(spark, tables_dir), f"{root}/validated", f"{root}/quarantine")
 
 
 def weekly_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:

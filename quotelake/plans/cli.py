@@ -1,10 +1,13 @@
-"""Command line for the reports.
+"""Command line for the reports and for loading CSV files.
 
     python -m quotelake.plans.cli statistic 2024-05-15 --tables DIR
     python -m quotelake.plans.cli history ABC --tables DIR
+    python -m quotelake.plans.cli load-landing FILES --tables DIR
+    python -m quotelake.plans.cli load-backfill FILES --tables DIR
 
 ``statistic <date>`` prints the day's three leaderboards; ``history
-<ticker>`` prints the ticker's latest bars. A malformed date, or an
+<ticker>`` prints the ticker's latest bars. The ``load`` verbs load a file or
+folder into the bar table of DIR and print the rejected lines. A malformed date, or an
 unknown verb, is an error.
 """
 
@@ -15,7 +18,8 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.plans import reports
+from quotelake.plans import loads, reports
+from quotelake.sources.tables import table_path
 
 
 def run_report(spark: SparkSession, tables_dir: str, verb: str, argument: str,
@@ -30,8 +34,8 @@ def run_report(spark: SparkSession, tables_dir: str, verb: str, argument: str,
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quotelake-report")
-    parser.add_argument("verb", choices=["statistic", "history"])
-    parser.add_argument("argument", help="a date (statistic) or a ticker (history)")
+    parser.add_argument("verb", choices=["statistic", "history", "load-landing", "load-backfill"])
+    parser.add_argument("argument", help="a date (statistic), a ticker (history) or a path (load)")
     parser.add_argument("--tables", required=True, help="folder holding stock_bars.parquet")
     parser.add_argument("-n", type=int, default=10)
     parser.add_argument("--zone", default="UTC")
@@ -40,6 +44,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     from quotelake.session import build_session
     spark = build_session()
+    if args.verb.startswith("load-"):
+        loads.load_files(spark, args.verb[len("load-"):], args.argument, table_path(args.tables, "stock_bars")).show(args.n, truncate=False)
+        return 0
     run_report(spark, args.tables, args.verb, args.argument, args.n, args.zone, args.drop_undefined) \
         .show(3 * args.n, truncate=False)
     return 0

@@ -79,6 +79,8 @@ def end_of_day_ingest(spark: SparkSession, tables_dir: str, table_path: str | No
     """Run the chain over the stored replies into (a copy of) the bar table; return the table."""
     path = table_path or work_path(spark, "stock_bars")
     seed = None if table_exists(spark, path) else read_table(spark, tables_dir, "stock_bars")
-    end_of_day_chain(spark, read_table(spark, tables_dir, "symbol_lines"),
-                     read_table(spark, tables_dir, "bar_replies"), path, work_path(spark, "eod-run"), seed)
+    work_dir = work_path(spark, "eod-run")
+    rejects = end_of_day_chain(spark, read_table(spark, tables_dir, "symbol_lines"),
+                               read_table(spark, tables_dir, "bar_replies"), path, work_dir, seed)
+    rejects.write.parquet(f"{work_dir}/rejects")
     return read_bar_table(spark, path)

@@ -17,6 +17,7 @@ from quotelake.schemas import BAR_COLUMNS, LANDING_HEADER
 from quotelake.session import work_path
 from quotelake.sinks.bar_table import read_bar_table, upsert_bars
 from quotelake.sinks.keyed_table import table_exists
+from quotelake.sources.line_files import read_line_files
 from quotelake.sources.tables import read_table
 
 
@@ -49,19 +50,34 @@ def _target(spark: SparkSession, tables_dir: str, table_path: str | None):
 
 
 def load_landing(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
-    """Load ``landed_csv`` into (a copy of) the bar table and return the whole table."""
+    """Load ``landed_csv`` into (a copy of) the bar table and return the whole table.
+
+    Rejected lines go to the folder ``<table>-rejects``, with their reasons.
+    """
     path, seed = _target(spark, tables_dir, table_path)
-    load_landing_lines(spark, read_table(spark, tables_dir, "landed_csv"), path, seed)
+    rejected = load_landing_lines(spark, read_table(spark, tables_dir, "landed_csv"), path, seed)
+    rejected.write.mode("append").parquet(f"{path}-rejects")
     return read_bar_table(spark, path)
 
 
 def load_backfill(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
-    """Load ``history_csv`` into (a copy of) the bar table and return the whole table."""
+    """Load ``history_csv`` like :func:`load_landing`."""
     path, seed = _target(spark, tables_dir, table_path)
-    load_backfill_lines(spark, read_table(spark, tables_dir, "history_csv"), path, seed)
+    rejected = load_backfill_lines(spark, read_table(spark, tables_dir, "history_csv"), path, seed)
+    rejected.write.mode("append").parquet(f"{path}-rejects")
     return read_bar_table(spark, path)
 
 
+def load_files(spark: SparkSession, kind: str, files: str, table_path: str) -> DataFrame:
+    """Load a CSV file, or a folder with all below it, into the bar table; returns the rejected lines.
+
+    ``kind`` is ``landing`` or ``backfill``. A path that does not exist is an
+    error and leaves the table as it was.
+    """
+    load = {"landing": load_landing_lines, "backfill": load_backfill_lines}[kind]
+    return load(spark, read_line_files(spark, files), table_path)
+
+
 def backfill_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bar keys the historical files give more than once with different values."""
     return csv_lines.backfill_conflicts(read_table(spark, tables_dir, "history_csv"))

@@ -12,7 +12,9 @@ WITH r0 AS (
     FROM stock_bars GROUP BY 1)
   ORDER BY v DESC NULLS LAST, symbol LIMIT 100
 ), rt AS (SELECT * FROM r WHERE symbol IN (SELECT symbol FROM top))
-SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS days,
-       CASE WHEN count(*) >= 20 AND var_pop(a.ret) > 0 AND var_pop(b.ret) > 0 THEN corr(a.ret, b.ret) END AS corr
-FROM rt a JOIN rt b ON a.day = b.day AND a.symbol < b.symbol
+SELECT p.symbol_a, p.symbol_b, count(b.ret) AS days,
+       CASE WHEN count(b.ret) >= 20 AND var_pop(a.ret) FILTER (WHERE b.ret IS NOT NULL) > 0 AND var_pop(b.ret) > 0
+            THEN corr(a.ret, b.ret) END AS corr
+FROM (SELECT a.symbol AS symbol_a, b.symbol AS symbol_b FROM top a JOIN top b ON a.symbol < b.symbol) p
+LEFT JOIN rt a ON a.symbol = p.symbol_a LEFT JOIN rt b ON b.symbol = p.symbol_b AND b.day = a.day
 GROUP BY 1, 2

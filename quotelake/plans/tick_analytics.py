@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import ticks, topic_audit
+from quotelake.session import work_path
 from quotelake.sources.tables import read_table
 
 
@@ -58,7 +59,8 @@ def approx_top_traded(spark: SparkSession, tables_dir: str, n: int = 10) -> Data
 
 
 def tick_message_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Malformed tick messages counted per day and kind of defect."""
+    """Malformed tick messages counted per day and kind of defect, and written to a quarantine table."""
+    topic_audit.quarantine_tick_defects(_ticks(spark, tables_dir), work_path(spark, "tick-defects"))
     return topic_audit.tick_message_defects(_ticks(spark, tables_dir))
 
 

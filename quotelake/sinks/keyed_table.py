@@ -24,11 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-# Distinct partition values one load may touch; a day-partitioned table
-# touches at most a few thousand (one per calendar day of the load).
-MAX_TOUCHED_PARTITIONS = 100_000
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -51,13 +46,6 @@ def winners_per_key(rows: DataFrame, key: list[str], order_by: list[Column]) ->
     return agg.select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def _touched(winners: DataFrame, partition_col: str) -> list:
-    rows = winners.select(partition_col).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-    if len(rows) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError("a single load touches more partitions than allowed; split it")
-    return [r[0] for r in rows]
-
-
 def upsert(spark: SparkSession, incoming: DataFrame, path: str, key: list[str],
            partition_col: str, columns: list[str], order_by: list[Column] | None = None,
            compare_stored: bool = False, files_per_partition: int = 1,
@@ -112,10 +100,10 @@ def _merge(spark: SparkSession, winners: DataFrame, path: str, key: list[str],
          .partitionBy(partition_col).parquet(path))
         return
     if exists:
-        touched = _touched(winners, partition_col)
-        if not touched:
+        if winners.isEmpty():
             return
-        stored = spark.read.parquet(path).filter(F.col(partition_col).isin(touched)).select(*columns)
+        touched = winners.select(partition_col).distinct()
+        stored = spark.read.parquet(path).join(touched, partition_col, "left_semi").select(*columns)
     else:
         stored = winners_per_key(base.select(*columns), key, []).select(*columns)
     if stored_order is not None:

@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 
 def as_messages(lines: DataFrame, topic: str, value_col: str = "value",
                 timestamp_col: str | None = None) -> DataFrame:
-    """Lines as topic rows: NULL key, UTF-8 value bytes, topic name and a send time."""
+    """Lines as topic rows: NULL key, UTF-8 value bytes, topic, one partition, send time and rising offsets."""
     ts = F.col(timestamp_col) if timestamp_col else F.current_timestamp()
     return lines.select(F.lit(None).cast("binary").alias("key"),
                         F.encode(F.col(value_col), "UTF-8").alias("value"),
-                        F.lit(topic).alias("topic"), ts.alias("timestamp"))
+                        F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
+                        F.monotonically_increasing_id().alias("offset"), ts.alias("timestamp"),
+                        F.lit(0).alias("timestampType"))
 
 
 def publish(messages: DataFrame, topic: str, fmt: str = "parquet", path: str | None = None,
             options: dict | None = None) -> None:
     """Send messages to a topic: Kafka's writer, or an append to a topic folder.
 
-    Each task sends its own rows; no row passes through the driver.
+    Each task sends its own rows; no row passes through the driver. Offsets of
+    a topic folder go on after the largest one that it holds.
     """
     if fmt == "kafka":
         writer = messages.select("key", "value").write.format("kafka").option("topic", topic)
@@ -27,6 +30,11 @@ def publish(messages: DataFrame, topic: str, fmt: str = "parquet", path: str | N
             writer = writer.option(key, value)
         writer.save()
         return
+    spark = messages.sparkSession
+    messages.limit(0).write.mode("ignore").format(fmt).save(path)
+    sent = spark.read.format(fmt).schema(messages.schema).load(path).agg(F.max("offset")).first()[0]
+    if sent is not None:
+        messages = messages.withColumn("offset", F.col("offset") + F.lit(sent + 1))
     messages.write.mode("append").format(fmt).save(path)
 
 

@@ -34,6 +34,7 @@ def landing_csv_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def backfill_csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read historical CSV files as typed bars, binding columns by header name."""
-    from quotelake.operators.csv_lines import normalize_backfill
-    return normalize_backfill(_read_csv_text(spark, path))
+    """Read historical CSV files as typed bars, binding columns by each file's own header."""
+    from quotelake.operators.csv_lines import parse_backfill_lines
+    return parse_backfill_lines(read_line_files(spark, path)).select(
+        "symbol", "trading_date", "high", "low", "open", "close", "volume")

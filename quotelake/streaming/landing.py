@@ -21,11 +21,14 @@ from quotelake.schemas import BAR_COLUMNS, LANDING_HEADER
 from quotelake.sinks.bar_table import BAR_KEY, with_trade_day
 from quotelake.sinks.keyed_table import upsert
 
+# The CSV writer leaves out rows without text, so this character stands for an empty message.
+EMPTY_LINE = "\u0003"
+
 # Landing CSV options: the line is the whole record, so no quoting, no
-# trimming and no escaping; NULL and empty both print as nothing.
+# trimming and no escaping.
 LANDING_CSV = {"header": "true", "quote": "", "escape": "", "sep": "\u0001",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-               "emptyValue": "", "nullValue": ""}
+               "emptyValue": EMPTY_LINE, "nullValue": ""}
 
 
 def landing_lines(stream: DataFrame) -> DataFrame:
@@ -52,10 +55,15 @@ def land_bar_stream(stream: DataFrame, root: str, checkpoint: str, quarantine: s
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Landed data lines read back through the sink's commit log: year, month, day, line."""
-    df = spark.read.options(**LANDING_CSV).csv(root)
-    return df.select(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"),
-                     F.col(f"`{LANDING_HEADER}`").alias("line"))
+    """Landed data lines read back through the sink's commit log: year, month, day, line.
+
+    Files are read as text, so the line of an empty message is kept. Header
+    lines are told by their text, which no bar message has.
+    """
+    lines = spark.read.text(root)
+    return lines.filter(F.col("value") != LANDING_HEADER).select(
+        F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"),
+        F.when(F.col("value") == EMPTY_LINE, "").otherwise(F.col("value")).alias("line"))
 
 
 # Load provenance kept beside each bar so that a later file wins a key

@@ -21,7 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake.operators.ticks import ORDER_KEY, usable_ticks
 from quotelake.operators.topic_audit import tick_rate_per_minute
 from quotelake.sinks.keyed_table import upsert, write_tasks
-from quotelake.sources.tables import spread_input
 
 STORE_COLUMNS = ["trade_day", "value", "timestamp", "partition", "offset", "symbol", "time",
                  "price", "volume", "late"]
@@ -35,7 +34,7 @@ def mark_late(ticks: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
 
 def merge_first_copies(spark: SparkSession, batch: DataFrame, store: str) -> list:
     """Merge a batch's usable ticks into the first-copy store; returns the touched trade days."""
-    rows = mark_late(usable_ticks(spread_input(batch))).select(*STORE_COLUMNS).persist()
+    rows = mark_late(usable_ticks(batch)).select(*STORE_COLUMNS).persist()
     try:
         days = [r[0] for r in rows.select("trade_day").distinct().collect()]
         first = [-F.unix_micros("timestamp"), -F.col("partition"), -F.col("offset")]

@@ -20,7 +20,7 @@ def optimized(df) -> str:
 
 def test_daily_report_is_top_k_with_pushed_range(spark, sf01):
     p = plan(reports.daily_report(spark, sf01))
-    assert p.count("TakeOrderedAndProject") == 3
+    assert p.count("FileScan") == 1 and "WindowGroupLimit" in p
     assert "trading_date" in p and ">= 2024-05-15" in p and "< 2024-05-16" in p
 
 
@@ -33,7 +33,7 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, sf01):
 def test_day_filter_prunes_a_partitioned_table(spark, sf001):
     path = work_path(spark, "pruned")
     create_bar_table(spark, path, spark.read.parquet(os.path.join(sf001, "stock_bars.parquet")))
-    p = plan(R.filter_trading_day(spark.read.parquet(path), "2024-05-15"))
+    p = plan(R.daily_report(spark.read.parquet(path), "2024-05-15"))
     assert "PartitionFilters: [isnotnull(trade_day" in p and "2024-05-15" in p
 
 

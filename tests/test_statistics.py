@@ -1,5 +1,6 @@
 import math
 import os
+from datetime import UTC, datetime
 
 import pytest
 
@@ -41,7 +42,17 @@ def test_clusters_are_a_kmeans_fixed_point(spark, folder):
         assert math.isclose(d, dist[c], rel_tol=1e-9, abs_tol=1e-12)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_symbols_that_never_move_or_never_meet(spark):
+    bar = lambda s, month, i, close: (s, datetime(2024, month, 1 + i, tzinfo=UTC), float(close), 9.0)
+    rows = [bar("A", 1, i, 5) for i in range(25)] + [bar("B", 1, i, 10 + i % 3) for i in range(25)] + [bar("C", 3, i, 7 + i % 2) for i in range(25)]
+    bars = spark.createDataFrame(rows, "symbol string, trading_date timestamp, close double, volume double")
+    pairs = {(r.symbol_a, r.symbol_b): (r.days, r["corr"]) for r in stats.return_correlation(bars).collect()}
+    assert pairs == {("A", "B"): (24, None), ("A", "C"): (0, None), ("B", "C"): (0, None)}
+    beta = {r.symbol: r for r in stats.market_beta(bars).collect()}
+    assert beta["A"].beta == 0 and beta["A"].r2 is None and beta["B"].r2 > 0.99
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_predictions_are_ordered_and_not_worse_than_baseline(spark, folder):
     t = _tables(folder)
     preds, report = stats.predict_next_bar(read_table(spark, t, "stock_bars"))
