@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -13,6 +15,19 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 from quotelake.session import work_path
 
 
+#: Bytes of text that a Python function gets at once, or one longer text.
+PART_BYTES = 1 << 23
+
+
+def _parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of bounded text, so that long texts do not add up in a worker's memory."""
+    ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False))
+    full = np.flatnonzero(np.diff(ends // PART_BYTES, prepend=0)) if len(ends) else ends
+    cuts = [0, *full[full > 0].tolist(), batch.num_rows]
+    for start, end in zip(cuts, cuts[1:]):
+        yield batch.slice(start, end - start)
+
+
 def map_texts(df: DataFrame, keep: list[str], column: str, made: str,
               function: Callable[..., list[list]], also: tuple[str, ...] = ()) -> DataFrame:
     """The ``keep`` columns of ``df`` and the columns that ``function`` makes.
@@ -32,7 +47,7 @@ def map_texts(df: DataFrame, keep: list[str], column: str, made: str,
     arrow = to_arrow_schema(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches if whole.num_rows for part in _parts(whole, n_kept)):
             columns = function(*[batch.column(i).to_pylist() for i in range(n_kept, batch.num_columns)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(i).cast(arrow.field(i).type) for i in range(n_kept)]

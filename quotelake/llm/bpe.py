@@ -25,8 +25,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 _PLAIN_PIECES = re.compile(r" ?[^\W\d_]+|'s|'t|'re|'ve|'m|'ll|'d| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 _NOT_PLAIN = re.compile("[^\x00-\x1B\x20-\xB1\xB4-\xB8\xBA\xBB\xBF-\u024F\u0400-\u0481\u048A-\u052F]")
 #: Encoded words that a Python worker remembers, and longest word that it does.
-REMEMBERED, LONGEST_REMEMBERED = 300_000, 100
-_CHUNK = 1 << 22
+REMEMBERED, LONGEST_REMEMBERED = 200_000, 100
+_CHUNK = 1 << 20
 
 
 def pieces(text: str) -> list[str]:
