@@ -38,7 +38,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def unseen_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of the benchmark out of the documents."""
     benchmark = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))
-    hits = decontamination.benchmark_hits(docs, benchmark, [*docs.columns])
+    # Written in between, so that each task needs one Python worker at a time.
+    hits = stored(decontamination.benchmark_hits(docs, benchmark, [*docs.columns]), "benchmark-hits")
     return _measured(decontamination.without_hits(hits, docs.columns))
 
 
