@@ -193,3 +193,14 @@ def decode_documents(encoded: DataFrame, tokenizer: str, keep: list[str]) -> Dat
     shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
     return map_texts(encoded, keep, keep[0], "decoded string",
                      lambda _, ids: [_codec(shared.value).decode([i or b"" for i in ids])], ("ids",))
+
+
+def round_trip(docs: DataFrame, tokenizer: str, keep: list[str], text_column: str = "text") -> DataFrame:
+    """The ``keep`` columns, ``ids`` and ``decoded`` in one pass, with one codec in memory for each task."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def both(texts: list[str]) -> list[list]:
+        ids = _codec(shared.value).encode(texts)
+        return [ids, _codec(shared.value).decode(ids)]
+
+    return map_texts(docs, keep, text_column, "ids binary, decoded string", both)

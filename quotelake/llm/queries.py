@@ -82,9 +82,7 @@ def target_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text that they decode to."""
-    tokenizer = bpe.read_tokenizer()
-    encoded = bpe.encode_documents(_table(spark, sf_dir, "documents"), tokenizer, ["doc_id"])
-    return bpe.decode_documents(encoded, tokenizer, ["doc_id", "ids"]).select(
+    return bpe.round_trip(_table(spark, sf_dir, "documents"), bpe.read_tokenizer(), ["doc_id"]).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
