@@ -26,6 +26,8 @@ _PLAIN_PIECES = re.compile(r" ?[^\W\d_]+|'s|'t|'re|'ve|'m|'ll|'d| ?\d+| ?(?:[^\s
 _NOT_PLAIN = re.compile("[^\x00-\x1B\x20-\xB1\xB4-\xB8\xBA\xBB\xBF-\u024F\u0400-\u0481\u048A-\u052F]")
 #: Encoded words that a Python worker remembers, and longest word that it does.
 REMEMBERED, LONGEST_REMEMBERED = 200_000, 100
+#: Pairs of neighbouring tokens that a Python worker remembers.
+REMEMBERED_PAIRS = 500_000
 _CHUNK = 1 << 20
 
 
@@ -152,6 +154,8 @@ class Codec:
                 split.append(parts + pieces(text[start:]))
             if len(self.words) > REMEMBERED:
                 self.words.clear()
+            if len(self.agrees) > REMEMBERED_PAIRS:
+                self.agrees.clear()
             self.words.update((content, self.packed[i]) for content, i in self.special.items())
             found = [[*map(self.words.get, parts)] for parts in split]
             new = {part for parts, codes in zip(split, found) for part, code in zip(parts, codes) if code is None}
