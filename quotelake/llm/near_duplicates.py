@@ -130,12 +130,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     first = stored(described.where("n_shingles > 0 and id is not null").groupBy("same")
                    .agg(F.min(F.struct("id", "signature")).alias("one")).select("same", "one.*"), "distinct-signatures")
 
-    def keys(_: list[str], symbols: list[bytes]) -> list[list]:
-        rows = np.frombuffer(b"".join(symbols), np.uint8).reshape(len(symbols), SYMBOLS)
-        return [[row.tobytes() for row in signature_keys(rows)]]
+    def keys(packed: bytes) -> np.ndarray:
+        return signature_keys(np.frombuffer(packed, np.uint8).reshape(-1, SYMBOLS)).ravel()
 
-    keyed = map_texts(first.withColumn("ids", F.array("id")), ["ids"], "id", "keys binary", keys, ("signature",))
-    families = family_blocks(candidate_families(keyed, KEYS, first.count()))
+    signed = first.select(F.array("id").alias("ids"), F.col("signature").alias("keys"))
+    families = family_blocks(candidate_families(signed, KEYS, first.count(), keys))
     members = ids.join(families, ids.id == families.node).select("node", "root", "i", "j", "text")
     links = confirmed_links(members, lambda texts: shingle_sets(texts, words), per_cent)
     groups = connected_components(links)

@@ -38,11 +38,18 @@ def _links(ids: np.ndarray, least: np.ndarray) -> np.ndarray:
     return np.unique(np.stack([ids[differ], least[differ]], 1), axis=0)
 
 
-def candidate_families(signatures: DataFrame, n_keys: int, size: int) -> DataFrame:
+def packed_keys(keys: bytes) -> np.ndarray:
+    """64-bit keys that stand side by side."""
+    return np.frombuffer(keys, np.uint64)
+
+
+def candidate_families(signatures: DataFrame, n_keys: int, size: int,
+                       read_keys: Callable[[bytes], np.ndarray] = packed_keys) -> DataFrame:
     """(node, root) for ids that share keys, directly or through others.
 
-    ``signatures`` has ``ids`` (array of bigint) and ``keys`` (for each id,
-    ``n_keys`` packed 64-bit integers); ``size`` is about the number of ids.
+    ``signatures`` has ``ids`` (array of bigint) and ``keys``, from which
+    ``read_keys`` makes ``n_keys`` 64-bit integers for each id, one id after
+    the other; ``size`` is about the number of ids.
     Each task first joins the ids of one key among its own rows and passes on
     one of them, so a key that a third of all rows share costs no more than
     one pair for each batch.
@@ -52,9 +59,9 @@ def candidate_families(signatures: DataFrame, n_keys: int, size: int) -> DataFra
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).flatten().to_numpy(zero_copy_only=False)
-            packed = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64)
             if not len(ids):
                 continue
+            packed = read_keys(b"".join(batch.column(1).to_pylist()))
             each = np.repeat(ids, n_keys)
             keys, least, nearest = stars(packed, each)
             links = _links(each, nearest)
