@@ -205,7 +205,7 @@ def top_traded(feed: DataFrame, n: int = 10) -> DataFrame:
                       "symbol", "est")
 
 
-# Exchange trading sessions in local time (inclusive bounds).
+# Exchange trading sessions in local time, without their last instant.
 SESSIONS = [("morning", "09:00:00", "11:30:00"), ("afternoon", "13:00:00", "14:30:00")]
 
 
@@ -213,13 +213,13 @@ def session_volume_profile(feed: DataFrame) -> DataFrame:
     """Ticks, volume and VWAP per (trade_day, symbol, trading session) from usable ticks.
 
     A trade belongs to the morning or afternoon session by its local time
-    (bounds inclusive), otherwise to 'outside'. Copies count once per trade
+    (a trade at the closing instant does not), otherwise to 'outside'. Copies count once per trade
     day, as in the daily bars.
     """
     ticks = first_copies(usable_ticks(feed))
     session = None
     for name, start, end in SESSIONS:
-        cond = (F.col("time") >= start) & (F.col("time") <= end)
+        cond = (F.col("time") >= start) & (F.col("time") < end)
         session = F.when(cond, name) if session is None else session.when(cond, name)
     out = ticks.withColumn("session", session.otherwise("outside")).groupBy("trade_day", "symbol", "session").agg(
         F.count(F.lit(1)).alias("ticks"), F.sum("volume").alias("volume"),

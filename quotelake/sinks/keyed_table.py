@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -48,7 +49,7 @@ def winners_per_key(rows: DataFrame, key: list[str], order_by: list[Column]) ->
 
 def upsert(spark: SparkSession, incoming: DataFrame, path: str, key: list[str],
            partition_col: str, columns: list[str], order_by: list[Column] | None = None,
-           compare_stored: bool = False, files_per_partition: int = 1,
+           compare_stored: bool = False, large_partitions: bool = False,
            base: DataFrame | None = None) -> DataFrame:
     """Merge ``incoming`` into the Parquet table at ``path`` and return the incoming winners.
 
@@ -58,7 +59,8 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, key: list[str],
     ``compare_stored`` the order columns are part of ``columns`` and stored
     rows compete with incoming ones on ``order_by``, so the table converges
     to the same rows however its input is cut into loads.
-    ``files_per_partition`` spreads a large partition over that many files.
+    With ``large_partitions`` a partition is written by as many tasks as its
+    size asks for, else by one.
     ``base`` gives the rows of a table that does not exist yet (its seed):
     the seed and the load are then merged and written in one pass.
     """
@@ -68,7 +70,7 @@ def upsert(spark: SparkSession, incoming: DataFrame, path: str, key: list[str],
     winners = winners.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _merge(spark, winners, path, key, partition_col, columns,
-               order_by if compare_stored else None, files_per_partition, base)
+               order_by if compare_stored else None, large_partitions, base)
     finally:
         winners.unpersist()
     return winners
@@ -83,20 +85,20 @@ def write_tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _spread(df: DataFrame, partition_col: str, key: list[str], files: int) -> DataFrame:
-    if files <= 1:
-        return df.repartition(write_tasks(df), partition_col)
-    salt = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(files))
-    return df.repartition(write_tasks(df), partition_col, salt)
+def _spread(df: DataFrame, partition_col: str, large_partitions: bool) -> DataFrame:
+    if large_partitions:
+        # Adaptive execution then splits what is larger than its advisory partition size.
+        return df.hint("rebalance", partition_col)
+    return df.repartition(write_tasks(df), partition_col)
 
 
 def _merge(spark: SparkSession, winners: DataFrame, path: str, key: list[str],
            partition_col: str, columns: list[str], stored_order: list[Column] | None,
-           files: int, base: DataFrame | None = None) -> None:
+           large_partitions: bool, base: DataFrame | None = None) -> None:
     writer_opts = {"partitionOverwriteMode": "dynamic"}
     exists = table_exists(spark, path)
     if not exists and base is None:
-        (_spread(winners, partition_col, key, files).write.mode("overwrite").options(**writer_opts)
+        (_spread(winners, partition_col, large_partitions).write.mode("overwrite").options(**writer_opts)
          .partitionBy(partition_col).parquet(path))
         return
     if exists:
@@ -111,5 +113,5 @@ def _merge(spark: SparkSession, winners: DataFrame, path: str, key: list[str],
     else:
         kept = stored.join(winners.select(*key), key, "left_anti")
         merged = kept.unionByName(winners)
-    (_spread(merged, partition_col, key, files).write.mode("overwrite").options(**writer_opts)
+    (_spread(merged, partition_col, large_partitions).write.mode("overwrite").options(**writer_opts)
      .partitionBy(partition_col).parquet(path))

@@ -39,7 +39,7 @@ def merge_first_copies(spark: SparkSession, batch: DataFrame, store: str) -> lis
         days = [r[0] for r in rows.select("trade_day").distinct().collect()]
         first = [-F.unix_micros("timestamp"), -F.col("partition"), -F.col("offset")]
         upsert(spark, rows, store, ["trade_day", "value"], "trade_day", STORE_COLUMNS, first,
-               compare_stored=True, files_per_partition=4)
+               compare_stored=True, large_partitions=True)
     finally:
         rows.unpersist()
     return days
