@@ -29,18 +29,18 @@ def _parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
 
 
 def map_texts(df: DataFrame, keep: list[str], column: str, made: str,
-              function: Callable[..., list[list]], also: tuple[str, ...] = ()) -> DataFrame:
+              function: Callable[..., list[list]], also: tuple[str, ...] = (), kind: str = "string") -> DataFrame:
     """The ``keep`` columns of ``df`` and the columns that ``function`` makes.
 
-    ``function`` gets the values of ``column`` (NULL comes as an empty text)
-    and those of the ``also`` columns, and returns one list per column of
+    ``function`` gets the values of ``column`` as ``kind``, string or binary
+    (NULL comes as an empty one), and those of the ``also`` columns, and returns one list per column of
     ``made``, a schema in DDL form. Other columns of ``df`` never reach Python.
     Where ``made`` names a column of
     ``keep``, the made column takes its place.
     """
     new = _parse_datatype_string(made)
     keep = [name for name in keep if name.lower() not in {f.name.lower() for f in new}]
-    rows = df.select(*[df[name] for name in keep], F.coalesce(df[column].cast("string"), F.lit("")).alias("_text"),
+    rows = df.select(*[df[name] for name in keep], F.coalesce(df[column].cast(kind), F.lit("").cast(kind)).alias("_text"),
                      *[df[name].alias(f"_also{i}") for i, name in enumerate(also)])
     n_kept = len(keep)
     out = StructType([*rows.schema.fields[:n_kept], *new.fields])

@@ -35,19 +35,26 @@ def _count_words(docs: DataFrame, text_column: str) -> DataFrame:
     return counted.select(F.inline("counts")).groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class PairCoder:
+class WordCoder:
     """Numbers the words of a text: 0 for its edges, 1 for words outside the vocabulary."""
 
     def __init__(self, vocabulary: list[str]):
         self.numbers = {w.encode(): i + 2 for i, w in enumerate(vocabulary)}
         self.size = len(vocabulary) + 2
+        self.type = np.min_scalar_type(self.size)
 
-    def pairs(self, text: str) -> np.ndarray:
-        """Each token's predecessor times ``size`` plus the token; the end of the text is a token too."""
+    def encode(self, text: str) -> bytes:
+        """The numbers of a text's words between its two edges, side by side; nothing for a text without words."""
         said = words(text)
-        codes = np.zeros(len(said) + 2, np.int64)
-        codes[1:-1] = [*map(self.numbers.get, said, [1] * len(said))]
-        return codes[:-1] * self.size + codes[1:] if said else codes[:0]
+        return np.array([0, *map(self.numbers.get, said, [1] * len(said)), 0], self.type).tobytes() if said else b""
+
+    def pairs(self, texts: list[bytes]) -> np.ndarray:
+        """For each token of all texts but the first its predecessor times ``size`` plus the token.
+
+        Where one text ends and the next begins, that is 0.
+        """
+        numbers = np.frombuffer(b"".join(texts), self.type).astype(np.int64)
+        return numbers[:-1] * self.size + numbers[1:]
 
 
 def token_losses(counts: np.ndarray) -> np.ndarray:
@@ -67,33 +74,35 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, keep: list[str]
     """
     spark = docs.sparkSession
     counts = _count_words(docs, text_column)
-    coder = PairCoder([r.word for r in counts.orderBy(F.desc("n"), "word").limit(vocabulary).collect()])
+    coder = WordCoder([r.word for r in counts.orderBy(F.desc("n"), "word").limit(vocabulary).collect()])
     shared = spark.sparkContext.broadcast(coder)
-    wanted = target.select(target[id_column].alias("_wanted")).distinct()
-    ids = docs.select(docs[id_column].alias("_id"), docs[text_column].alias("_body"))
-
-    def count(texts: list[str]) -> list[list]:
-        found = [shared.value.pairs(t) for t in texts]
-        pairs, n = np.unique(np.concatenate(found), return_counts=True)
-        return [[[{"pair": p, "n": k} for p, k in zip(pairs.tolist(), n.tolist())]] + [[]] * (len(texts) - 1)]
-
-    def counted(rows: DataFrame) -> DataFrame:
-        made = map_texts(rows, [], "_body", "counts array<struct<pair:bigint,n:bigint>>", count)
-        return made.select(F.inline("counts")).groupBy("pair").agg(F.sum("n").alias("n"))
-
-    in_target = ids.join(wanted, ids._id == wanted._wanted, "left_semi")
-    both = stored(counted(ids).join(counted(in_target).withColumnRenamed("n", "n_target"), "pair", "left"), "pair-counts")
-    known = both.toPandas()
-    counts = np.zeros((2, coder.size**2))
-    counts[:, known["pair"]] = known["n"], known["n_target"].fillna(0)
-    background, good = (token_losses(c.reshape(coder.size, -1)) for c in counts)
-    gains = spark.sparkContext.broadcast((background - good).astype(np.float32).ravel())
-
-    def score(texts: list[str]) -> list[list]:
-        found = [shared.value.pairs(t) for t in texts]
-        sizes = np.array([len(f) for f in found])
-        every = np.concatenate(found)
-        sums = np.diff(np.concatenate([[0], np.cumsum(gains.value[every], dtype=float)])[np.concatenate([[0], np.cumsum(sizes)])])
-        return [sizes.tolist(), (sums / np.maximum(sizes, 1)).tolist()]
-
-    return map_texts(docs, keep, text_column, "n_tokens bigint, score double", score)
+    coded = stored(map_texts(docs.withColumn("_id", docs[id_column]), [*keep, "_id"], text_column, "_codes binary",
+                             lambda texts: [[shared.value.encode(t) for t in texts]]), "word-numbers")
+
+    def count(texts: list[bytes], wanted: list[int | None]) -> list[list]:
+        pairs, size = shared.value.pairs(texts), shared.value.size
+        in_target = np.repeat([w is not None for w in wanted], [len(t) // shared.value.type.itemsize for t in texts])[1:]
+        n, n_target = (np.bincount(some, minlength=size**2) for some in (pairs, pairs[in_target]))
+        found = np.flatnonzero(n[1:]) + 1
+        rows = zip(found.tolist(), n[found].tolist(), n_target[found].tolist())
+        return [[[{"pair": p, "n": k, "n_target": t} for p, k, t in rows]] + [[]] * (len(texts) - 1)]
+
+    # Word numbers are shuffled to the target's ids, as both grow with the corpus; texts are not.
+    wanted = target.select(target[id_column].alias("_wanted")).distinct().hint("merge")
+    marked = coded.select("_id", "_codes").join(wanted, F.col("_id") == F.col("_wanted"), "left")
+    made = map_texts(marked, [], "_codes", "counts array<struct<pair:bigint,n:bigint,n_target:bigint>>", count, ("_wanted",), "binary")
+    known = made.select(F.inline("counts")).groupBy("pair").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toPandas()
+    both = np.zeros((2, coder.size**2))
+    both[:, known["pair"]] = known["n"], known["n_target"]
+    background, good = (token_losses(c.reshape(coder.size, -1)) for c in both)
+    gains = (background - good).astype(np.float32).ravel()
+    gains[0] = 0  # between two texts
+    gains = spark.sparkContext.broadcast(gains)
+
+    def score(texts: list[bytes]) -> list[list]:
+        ends = np.cumsum([0, *(len(t) // shared.value.type.itemsize for t in texts)])
+        sums = np.concatenate([[0, 0], np.cumsum(gains.value[shared.value.pairs(texts)], dtype=float)])[:ends[-1] + 1][ends]
+        sizes = np.maximum(np.diff(ends) - 1, 0)
+        return [sizes.tolist(), (np.diff(sums) / np.maximum(sizes, 1)).tolist()]
+
+    return map_texts(coded, keep, "_codes", "n_tokens bigint, score double", score, kind="binary")

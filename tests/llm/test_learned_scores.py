@@ -109,7 +109,7 @@ def test_target_likeness_from_plain_counts(spark):
         chance = pairs[first, second] + lm_scoring.SMOOTHING * unigram[second] / sum(unigram.values())
         return -np.log(chance / (before + lm_scoring.SMOOTHING))
 
-    for row, said in zip(got, tokens):
+    for row, said in zip(sorted(got, key=lambda r: (r.doc_id, -r.n_tokens)), tokens, strict=True):
         gains = [loss(tokens, *p) - loss(tokens[:2], *p) for p in zip(said, said[1:])]
         assert row.n_tokens == len(gains) and row.score == pytest.approx(np.mean(gains) if gains else 0, abs=1e-5)
 
