@@ -135,7 +135,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     signed = first.select(F.array("id").alias("ids"), F.col("signature").alias("keys"))
     families = family_blocks(candidate_families(signed, KEYS, first.count(), keys))
-    members = ids.join(families, ids.id == families.node).select("node", "root", "i", "j", "text")
+    # Families grow with the corpus, so they are never broadcast.
+    members = ids.join(families.hint("merge"), ids.id == families.node).select("node", "root", "i", "j", "text")
     links = confirmed_links(members, lambda texts: shingle_sets(texts, words), per_cent)
     groups = connected_components(links)
     same = first.join(groups, first.id == groups.node, "left").select("same", F.coalesce("root", "id").alias("root"))
