@@ -1,108 +1,74 @@
 """Cross-entropy difference: how much more a text reads like a target corpus than like the corpus at large.
 
 Two bigram models, one of the target documents and one of all documents, share
-one vocabulary and one smoothing. Each token's loss under the background model
-less its loss under the target model, averaged over a document, is its score.
+one vocabulary, every word of the corpus, and one smoothing. Each token's loss
+under the background model less its loss under the target model, averaged over
+a document, is its score. Word and pair counts are tables that grow with the
+corpus, and each document's pairs are joined with them.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.batches import map_texts, stored
 from quotelake.llm.decontamination import words
 
-#: Words that the models tell apart; all others are one more symbol. The square of this bounds the models' size.
-VOCABULARY = 1_000
 #: Weight of the unigram model in the smoothed bigram model, as pseudo-counts.
 SMOOTHING = 20.0
+_EDGE = 0
 
 
-def _count_words(docs: DataFrame, text_column: str) -> DataFrame:
-    """Every word of the corpus with its number of occurrences."""
+def distinct_pairs(texts: list[str]) -> list[list]:
+    """For each text its number of tokens, and its distinct pairs of neighbours: their keys, second words and counts.
 
-    def count(texts: list[str]) -> list[list]:
-        total: dict[bytes, int] = {}
-        for text in texts:
-            for word in words(text):
-                total[word] = total.get(word, 0) + 1
-        counts = [{"word": w.decode("utf-8", "replace"), "n": n} for w, n in total.items()]
-        return [[counts] + [[]] * (len(texts) - 1)]
-
-    counted = map_texts(docs, [], text_column, "counts array<struct<word:string,n:bigint>>", count)
-    return counted.select(F.inline("counts")).groupBy("word").agg(F.sum("n").alias("n"))
-
-
-class WordCoder:
-    """Numbers the words of a text: 0 for its edges, 1 for words outside the vocabulary."""
-
-    def __init__(self, vocabulary: list[str]):
-        self.numbers = {w.encode(): i + 2 for i, w in enumerate(vocabulary)}
-        self.size = len(vocabulary) + 2
-        self.type = np.min_scalar_type(self.size)
-
-    def encode(self, text: str) -> bytes:
-        """The numbers of a text's words between its two edges, side by side; nothing for a text without words."""
-        said = words(text)
-        return np.array([0, *map(self.numbers.get, said, [1] * len(said)), 0], self.type).tobytes() if said else b""
-
-    def pairs(self, texts: list[bytes]) -> np.ndarray:
-        """For each token of all texts but the first its predecessor times ``size`` plus the token.
-
-        Where one text ends and the next begins, that is 0.
-        """
-        numbers = np.frombuffer(b"".join(texts), self.type).astype(np.int64)
-        return numbers[:-1] * self.size + numbers[1:]
-
-
-def token_losses(counts: np.ndarray) -> np.ndarray:
-    """The loss of each token (column) after each predecessor (row), from the counts of such pairs."""
-    unigram = counts.sum(0) + 1
-    chance = (counts + SMOOTHING * unigram / unigram.sum()) / (counts.sum(1, keepdims=True) + SMOOTHING)
-    return -np.log(chance)
+    A text stands between two edges, and the last edge counts as a token; a
+    text without words has no tokens. Words and pairs are 64-bit hashes.
+    """
+    said = [words(text) for text in texts]
+    codes = {word: xxhash.xxh3_64_intdigest(word) for word in set().union(*said)}
+    out: list[list] = [[], [], [], []]
+    for text in said:
+        tokens = np.array([_EDGE, *map(codes.get, text), _EDGE] if text else [], np.uint64)
+        keys, first, counts = np.unique(tokens[:-1] * np.uint64(0x9E3779B97F4A7C15) + tokens[1:], return_index=True, return_counts=True)
+        for column, value in zip(out, (max(0, len(tokens) - 1), keys.view(np.int64), tokens[1:][first].view(np.int64), counts)):
+            column.append(value)
+    return out
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, keep: list[str], id_column: str = "doc_id",
-                             text_column: str = "text", vocabulary: int = VOCABULARY) -> DataFrame:
+                             text_column: str = "text") -> DataFrame:
     """The ``keep`` columns, ``n_tokens`` and ``score``, in nats a token; higher is closer to the target.
 
     ``target`` lists the ids of the target documents; unknown and repeated ids
     do not matter. All documents count for the background. A text without
     words has no tokens and the score 0.
     """
-    spark = docs.sparkSession
-    counts = _count_words(docs, text_column)
-    coder = WordCoder([r.word for r in counts.orderBy(F.desc("n"), "word").limit(vocabulary).collect()])
-    shared = spark.sparkContext.broadcast(coder)
-    coded = stored(map_texts(docs.withColumn("_id", docs[id_column]), [*keep, "_id"], text_column, "_codes binary",
-                             lambda texts: [[shared.value.encode(t) for t in texts]]), "word-numbers")
-
-    def count(texts: list[bytes], wanted: list[int | None]) -> list[list]:
-        pairs, size = shared.value.pairs(texts), shared.value.size
-        in_target = np.repeat([w is not None for w in wanted], [len(t) // shared.value.type.itemsize for t in texts])[1:]
-        n, n_target = (np.bincount(some, minlength=size**2) for some in (pairs, pairs[in_target]))
-        found = np.flatnonzero(n[1:]) + 1
-        rows = zip(found.tolist(), n[found].tolist(), n_target[found].tolist())
-        return [[[{"pair": p, "n": k, "n_target": t} for p, k, t in rows]] + [[]] * (len(texts) - 1)]
-
-    # Word numbers are shuffled to the target's ids, as both grow with the corpus; texts are not.
     wanted = target.select(target[id_column].alias("_wanted")).distinct().hint("merge")
-    marked = coded.select("_id", "_codes").join(wanted, F.col("_id") == F.col("_wanted"), "left")
-    made = map_texts(marked, [], "_codes", "counts array<struct<pair:bigint,n:bigint,n_target:bigint>>", count, ("_wanted",), "binary")
-    known = made.select(F.inline("counts")).groupBy("pair").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toPandas()
-    both = np.zeros((2, coder.size**2))
-    both[:, known["pair"]] = known["n"], known["n_target"]
-    background, good = (token_losses(c.reshape(coder.size, -1)) for c in both)
-    gains = (background - good).astype(np.float32).ravel()
-    gains[0] = 0  # between two texts
-    gains = spark.sparkContext.broadcast(gains)
-
-    def score(texts: list[bytes]) -> list[list]:
-        ends = np.cumsum([0, *(len(t) // shared.value.type.itemsize for t in texts)])
-        sums = np.concatenate([[0, 0], np.cumsum(gains.value[shared.value.pairs(texts)], dtype=float)])[:ends[-1] + 1][ends]
-        sizes = np.maximum(np.diff(ends) - 1, 0)
-        return [sizes.tolist(), (np.diff(sums) / np.maximum(sizes, 1)).tolist()]
-
-    return map_texts(coded, keep, "_codes", "n_tokens bigint, score double", score, kind="binary")
+    marked = (docs.withColumn("_id", docs[id_column]).join(wanted, F.col("_id") == F.col("_wanted"), "left")
+              .withColumn("_good", F.col("_wanted").isNotNull().cast("int")).withColumn("_row", F.monotonically_increasing_id()))
+    texts = stored(map_texts(marked, [*keep, "_row", "_good"], text_column,
+                             "n_tokens bigint, _pair array<bigint>, _word array<bigint>, _n array<bigint>", distinct_pairs), "text-pairs")
+
+    def counted(key: str, *also: Column) -> DataFrame:
+        found = texts.select("_good", F.inline(F.arrays_zip("_pair", "_word", "_n")))
+        return found.groupBy(key).agg(F.sum("_n").alias("n"), F.sum(F.col("_n") * F.col("_good")).alias("n_target"), *also)
+
+    vocabulary = stored(counted("_word"), "word-counts")
+    size = vocabulary.agg(F.count("*").alias("words"), F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).first()
+
+    def log_chance(n: str) -> Column:
+        # Every token of a text is once the first and once the second of a pair, as its edges are one symbol. So the
+        # sum over a text stays the same if each pair is divided by the count of its second word, not of its first.
+        word = F.col(f"word.{n}")
+        unigram = (word + 1) / F.lit(float((size[n] or 0) + size.words))
+        return F.log((F.col(f"pair.{n}") + SMOOTHING * unigram) / (word + SMOOTHING))
+
+    gains = (counted("_pair", F.min("_word").alias("_word")).alias("pair").join(vocabulary.alias("word"), "_word")
+             .select("_pair", (log_chance("n_target") - log_chance("n")).alias("gain")))
+    sums = (texts.select("_row", F.inline(F.arrays_zip("_pair", "_n"))).join(gains, "_pair")
+            .groupBy("_row").agg(F.sum(F.col("_n") * F.col("gain")).alias("_sum")))
+    return texts.join(sums, "_row", "left").select(*keep, "n_tokens", F.coalesce(F.col("_sum") / F.col("n_tokens"), F.lit(0.0)).alias("score"))

@@ -98,13 +98,13 @@ def test_target_likeness_from_plain_counts(spark):
     docs = [(1, "a b a b"), (2, "a b c"), (3, "c c d"), (4, None), (5, "D c, c"), (5, "zz")]
     got = lm_scoring.cross_entropy_difference(
         spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame([(1,), (2,), (2,), (9,)], "doc_id int"),
-        ["doc_id"], vocabulary=3).collect()
-    known = {"a": "a", "b": "b", "c": "c"}
-    tokens = [["<", *(known.get(w, "?") for w in re.findall(r"\w+", (t or "").lower())), "<"] if t else [] for _, t in docs]
+        ["doc_id"]).collect()
+    tokens = [["<", *re.findall(r"\w+", t.lower()), "<"] if t else [] for _, t in docs]
+    symbols = {w for t in tokens for w in t}
 
     def loss(texts, first, second):
         pairs = Counter(p for t in texts for p in zip(t, t[1:]))
-        unigram = {w: 1 + sum(n for (_, b), n in pairs.items() if b == w) for w in "<?abc"}
+        unigram = {w: 1 + sum(n for (_, b), n in pairs.items() if b == w) for w in symbols}
         before = sum(n for (a, _), n in pairs.items() if a == first)
         chance = pairs[first, second] + lm_scoring.SMOOTHING * unigram[second] / sum(unigram.values())
         return -np.log(chance / (before + lm_scoring.SMOOTHING))
@@ -114,6 +114,15 @@ def test_target_likeness_from_plain_counts(spark):
         assert row.n_tokens == len(gains) and row.score == pytest.approx(np.mean(gains) if gains else 0, abs=1e-5)
 
 
+def test_rare_words_tell_documents_apart(spark):
+    common = " ".join(f"w{i} w{i}" for i in range(1500))
+    docs = [(0, common), (1, "quark boson quark boson"), (2, "boson quark"), (3, "sonnet stanza")]
+    found = lm_scoring.cross_entropy_difference(
+        spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame([(0,), (1,)], "doc_id int"), ["doc_id"])
+    scores = {r.doc_id: r.score for r in found.collect()}
+    assert scores[2] > scores[3] + 0.1
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some words here", None), (2, None, None)], "doc_id int, text string, lang string")
     labels = spark.createDataFrame([], "doc_id int, toxic int, quality int")
