@@ -19,8 +19,6 @@ from quotelake.llm.near_duplicates import mixed
 from quotelake.llm.similar_sets import candidate_families, confirmed_links, family_blocks
 
 SHINGLE, BANDS, BAND_MINIMA = 8, 12, 4
-#: Shorter lines, such as headings and single words, always stay.
-LEAST_WORDS = 5
 SIMILAR_PER_CENT = 80
 _MINIMA = BANDS * BAND_MINIMA
 _NONE = np.uint32(0xFFFFFFFF)
@@ -78,9 +76,9 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """For every document the id column, ``n_lines`` and ``repeated``, the places of its lines to remove.
 
     Places count from 0 in the text split at line feeds. The first line of a
-    group of equal or similar lines, by document id and place, stays. Lines of
-    fewer than ``LEAST_WORDS`` words always stay. A missing or empty text is
-    one empty line. Ids should be unique; rows that share one are treated
+    group of equal or similar lines, by document id and place, stays. Lines
+    shorter than a shingle are compared as a whole, and blank lines always
+    stay. A missing or empty text is one empty line. Ids should be unique; rows that share one are treated
     alike, and rows without an id keep all their lines.
     """
 
@@ -88,7 +86,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
         ids, keys, sizes, seen = [], [], [], set()
         for text in texts:
             lines = text.split("\n")
-            here = [line_id(line) if len(line.split(None, LEAST_WORDS - 1)) == LEAST_WORDS else None for line in lines]
+            here = [line_id(line) if line.strip() else None for line in lines]
             new = {i: line for i, line in zip(here, lines) if i is not None and i not in seen}
             seen.update(new)
             ids.append(here)

@@ -71,7 +71,7 @@ def test_lines_equal_all_pairs(spark):
         docs.append((i, "\n".join(lines)))
     docs += [(30, None), (31, ""), (None, pool[0])]
     table = spark.createDataFrame(docs, "doc_id int, text string")
-    places = [(i, k, text) for i, body in docs if i is not None for k, text in enumerate((body or "").split("\n")) if len(text.split()) >= 5]
+    places = [(i, k, text) for i, body in docs if i is not None for k, text in enumerate((body or "").split("\n")) if text.strip()]
     sets = [{text[i:i + 8] for i in range(len(text) - 7)} for _, _, text in places]
     root = groups(len(places), [(a, b) for a in range(len(places)) for b in range(a) if similar(sets[a], sets[b], 80)])
     want = {(i, k) for n, (i, k, _) in enumerate(places) if root[n] != n}
@@ -85,6 +85,13 @@ def test_lines_equal_all_pairs(spark):
     assert left[30] is None and left[31] == "" and left[None] == pool[0]
 
 
+def test_short_lines_and_lines_without_blanks(spark):
+    again = ["All rights reserved.", "Menu", "}", "版权所有不得转载本网站的任何内容"]
+    docs = [(1, "\n".join(again)), (2, "\n".join(["Mend", *again, " ", ""])), (3, " \n\nMenu")]
+    rows = line_dedup.repeated_lines(spark.createDataFrame(docs, "doc_id int, text string")).collect()
+    assert {r.doc_id: r.repeated for r in rows} == {1: [], 2: [1, 2, 3, 4], 3: [2]}
+
+
 def test_empty_and_odd_tables(spark, documents):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert near_duplicates.near_duplicates(none).count() == line_dedup.repeated_lines(none).count() == 0
