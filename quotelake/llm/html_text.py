@@ -4,7 +4,8 @@ A page is read as lines of text, each inside an article, inside page furniture
 (menus, footers, adverts, comments) or in neither. Furniture goes and articles
 stay. Lines in neither are compared with those of the page next to it in the
 order of URLs of its host: a longest common subsequence aligns the two pages,
-and the lines that they share belong to the site's template and go too.
+and the lines that they share belong to the site's template and go too. Copies
+of a page say nothing about the template, so the next page that differs counts.
 """
 
 from __future__ import annotations
@@ -30,8 +31,6 @@ _FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*|"
     r"newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=$|[\s_-])", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none""", re.I)
-#: Pages that share more of their open lines than this are copies; their lines say nothing about a template.
-COPIES = 0.8
 
 
 def page_lines(html: str) -> list[tuple[str, bool]]:
@@ -83,33 +82,42 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
 def template_lines(mine: list[str], other: list[str]) -> set[int]:
     """Places in ``mine`` of the lines that it shares with ``other``, in order."""
     blocks = SequenceMatcher(None, mine, other, autojunk=False).get_matching_blocks()
-    shared = {b.a + i for b in blocks for i in range(b.size)}
-    if sum(len(mine[i]) for i in shared) > COPIES * sum(map(len, mine)) and len(shared) > 1:
-        return set()
-    return shared
+    return {b.a + i for b in blocks for i in range(b.size)}
+
+
+def _with_neighbours(pages: DataFrame) -> DataFrame:
+    """``before`` and ``after``: the nearest pages of the same ``part``, in the order of ``own``, with other lines."""
+    for name, order in (("before", F.asc("own")), ("after", F.desc("own"))):
+        window = Window.partitionBy("part").orderBy(order)
+        pages = (pages.withColumn(name, F.lag("own").over(window))
+                 .withColumn(name, F.when(F.col(f"{name}.content") != F.col("own.content"), F.col(name)))
+                 .withColumn(name, F.last(name, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))))
+    return pages
 
 
 def _nearest_pages(pages: DataFrame) -> DataFrame:
-    """(page, near): the neighbour in the order of host and path that shares more of the path.
+    """(page, near): the neighbour in the order of host and path that shares more of the path and is no copy.
 
     A global sort spreads a large host over many tasks; the pages on both
-    sides of a border between tasks meet through one row for each task.
+    sides of a border between tasks meet through four rows for each task.
     """
-    ordered = stored(pages.select(F.struct("host", "path", "page").alias("own"))
+    ordered = stored(pages.select(F.struct("host", "path", "page", "content").alias("own"))
                      .repartitionByRange("own").withColumn("part", F.spark_partition_id()), "pages-by-url")
-    by_part = Window.partitionBy("part").orderBy("own")
-    ends = ordered.groupBy("part").agg(F.min("own").alias("first"), F.max("own").alias("last"))
-    order = Window.orderBy("part")  # one row for each partition of the sort
-    ends = ends.select("part", F.lag("last").over(order).alias("ahead"), F.lead("first").over(order).alias("behind"))
+    inside = _with_neighbours(ordered)
+    # The first and last page of each partition of the sort, and the page next to each that differs from it.
+    ends = inside.groupBy("part").agg(F.array(
+        F.min("own"), F.max("own"), F.min_by("after", "own"), F.max_by("before", "own")).alias("own"))
+    ends = ends.select(F.col("part").alias("of"), F.lit(0).alias("part"), F.explode("own").alias("own")).where("own is not null")
+    ends = _with_neighbours(ends).groupBy(F.col("of").alias("part")).agg(
+        F.min_by("before", "own").alias("ahead"), F.max_by("after", "own").alias("behind"))
 
     def common(other: str):
         alike = F.expr(f"aggregate(sequence(1, 1 + length(own.path)), 0, (n, i) -> "
                        f"if(n = i - 1 and substr(own.path, 1, i) = substr({other}.path, 1, i), i, n))")
         return F.when(F.col(f"{other}.host") == F.col("own.host"), alike).otherwise(-1)
 
-    near = (ordered.join(F.broadcast(ends), "part")
-            .withColumn("before", F.coalesce(F.lag("own").over(by_part), "ahead"))
-            .withColumn("after", F.coalesce(F.lead("own").over(by_part), "behind"))
+    near = (inside.join(F.broadcast(ends), "part")
+            .withColumn("before", F.coalesce("before", "ahead")).withColumn("after", F.coalesce("after", "behind"))
             .withColumn("alike_before", common("before")).withColumn("alike_after", common("after")))
     return near.where("greatest(alike_before, alike_after) >= 0").select(
         F.col("own.page").alias("page"),
@@ -120,7 +128,8 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     """The id and URL columns and ``text``: the page's own lines in order, joined by blanks.
 
     A page without HTML or without lines has an empty text. A page without a
-    URL, or alone on its host, is compared with none and keeps all its lines.
+    URL, or alone on its host but for copies, is compared with none and keeps
+    all its lines.
     Repeated ids each keep their row.
     """
 
@@ -136,7 +145,7 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     whole = read_pages.where("page is null").select(id_column, url_column, text)
     opened = read_pages.where("page is not null")
     parts = opened.select("page", F.regexp_extract(F.lower(url_column), r"^[a-z]+://([^/?#]+)", 1).alias("host"),
-                          F.regexp_extract(url_column, r"^[A-Za-z]+://[^/?#]+([^?#]*)", 1).alias("path"))
+                          F.regexp_extract(url_column, r"^[A-Za-z]+://[^/?#]+([^?#]*)", 1).alias("path"), F.xxhash64("lines").alias("content"))
     near = _nearest_pages(parts.where("host != ''").distinct())
     others = opened.groupBy(F.col("page").alias("near")).agg(F.first(F.filter("lines", lambda x: ~x.own)).alias("other"))
     paired = opened.join(near.join(others, "near").select("page", "other"), "page", "left")

@@ -58,3 +58,16 @@ def test_template_lines_of_the_nearest_page_go(spark):
     assert [texts[i] for i in range(2, 60)] == [f"Story {i} of its own" for i in range(2, 60)]
     assert texts[100] == "Our site Alone Call us" and texts[101] == "Our site No address Call us"
     assert texts[102] == texts[103] == "Our site Same long story Call us"
+
+
+def test_template_goes_however_much_of_the_page_it_is(spark):
+    article = "<div>Our site</div><article>Story %s</article><div>Call us</div>"
+    menu = "<div>A long list of all that this site has to offer</div><div>And more of it</div><div>%s</div>"
+    rows = [(i, f"http://article.example/{i}", article % i) for i in range(3)]
+    rows += [(i, f"http://menu.example/{i}", menu % f"No {i}") for i in range(3, 6)]
+    rows += [(i, f"http://copies.example/{i // 40}/{i}", menu % f"No {i // 40}") for i in range(80, 200)]
+    rows += [(i, f"http://one.example/{i}", "<p>The only line") for i in (200, 201)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        **{i: f"Story {i}" for i in range(3)}, **{i: f"No {i}" for i in range(3, 6)},
+        **{i: f"No {i // 40}" for i in range(80, 200)}, 200: "The only line", 201: "The only line"}
