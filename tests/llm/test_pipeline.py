@@ -9,3 +9,11 @@ def test_stages_keep_clean_documents(spark, odd, documents):
         counts.append(docs.count())
     assert counts == sorted(counts, reverse=True) and counts[-1] > 0.8 * counts[0]
     assert docs.where("n_tokens > 0").count() == counts[-1]
+
+
+def test_near_duplicates_without_or_with_repeated_ids(spark, odd):
+    text = "the quick brown fox jumps over the lazy dog {} times before noon".format
+    rows = [(None, text("two")), (7, text("two")), (3, text("two")), (3, text("two")), (None, "a text of its own without any id"),
+            (3, "another text under an id that is taken"), (None, None)]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), odd).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[2], *rows[4:]], key=str)
