@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm import (bpe, decontamination, html_text, language, line_dedup, lm_scoring, near_duplicates,
-                           quality, secrets, toxicity)
+                           quality, secrets, target_sampling, toxicity)
 from quotelake.session import work_path
 
 
@@ -80,6 +80,13 @@ def target_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lm_scoring.cross_entropy_difference(_table(spark, sf_dir, "documents"), good, ["doc_id"])
 
 
+def target_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much every document is like the benchmark by its words, and the tenth of the documents drawn by that."""
+    weighted = target_sampling.likeness(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), ["doc_id"], longest=1)
+    return target_sampling.draw(weighted, per_cent=10, least_words=20, seed=2024).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text that they decode to."""
     return bpe.round_trip(_table(spark, sf_dir, "documents"), bpe.read_tokenizer(), ["doc_id"]).select(
