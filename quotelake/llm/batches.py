@@ -19,7 +19,7 @@ from quotelake.session import work_path
 PART_BYTES = 1 << 23
 
 
-def _parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+def split_batch(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
     """``batch`` in parts of bounded text, so that long texts do not add up in a worker's memory."""
     ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False))
     full = np.flatnonzero(np.diff(ends // PART_BYTES, prepend=0)) if len(ends) else ends
@@ -47,7 +47,7 @@ def map_texts(df: DataFrame, keep: list[str], column: str, made: str,
     arrow = to_arrow_schema(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches if whole.num_rows for part in _parts(whole, n_kept)):
+        for batch in (part for whole in batches if whole.num_rows for part in split_batch(whole, n_kept)):
             columns = function(*[batch.column(i).to_pylist() for i in range(n_kept, batch.num_columns)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(i).cast(arrow.field(i).type) for i in range(n_kept)]

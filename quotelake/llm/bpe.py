@@ -36,7 +36,7 @@ def pieces(text: str) -> list[str]:
     return (PIECES if _NOT_PLAIN.search(text) else _PLAIN_PIECES).findall(text)
 
 
-def _byte_characters() -> dict[str, int]:
+def byte_characters() -> dict[str, int]:
     """The printable character that stands for each byte in a vocabulary file."""
     own = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in own]
@@ -48,7 +48,7 @@ class Codec:
 
     def __init__(self, tokenizer: str):
         spec = json.loads(tokenizer)
-        char = _byte_characters()
+        char = byte_characters()
 
         def raw(token: str) -> bytes:
             return bytes(char[c] for c in token)

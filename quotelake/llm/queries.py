@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm import (bpe, decontamination, html_text, language, line_dedup, lm_scoring, near_duplicates,
-                           quality, secrets, target_sampling, toxicity)
+                           packing, quality, secrets, target_sampling, toxicity)
 from quotelake.session import work_path
 
 
@@ -94,6 +94,11 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 1024 tokens."""
+    return packing.pack_documents(_table(spark, sf_dir, "documents"), bpe.read_tokenizer(), ["doc_id"], with_ids=False)
+
+
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page and its length."""
     return html_text.extract_text(_table(spark, sf_dir, "pages")).select(
