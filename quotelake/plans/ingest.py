@@ -60,9 +60,8 @@ def end_of_day_chain(spark: SparkSession, symbol_lines: DataFrame, bar_replies:
     publish(rows, BAR_TOPIC, "parquet", topic_dir)
 
     landing_root = f"{work_dir}/landing"
-    for query in land_bar_stream(topic_stream(spark, topic_dir), landing_root, f"{work_dir}/checkpoints",
-                                 f"{work_dir}/quarantine", trigger={"availableNow": True}):
-        query.awaitTermination()
+    land_bar_stream(topic_stream(spark, topic_dir), landing_root, f"{work_dir}/checkpoints",
+                    f"{work_dir}/quarantine", trigger={"availableNow": True}).awaitTermination()
 
     order = messages.groupBy(F.col("value").alias("line")).agg(
         F.max(F.struct("requested_at", "request_id")).alias("sent"))

@@ -1,11 +1,9 @@
 """The landing zone: archive the bar topic as dated CSV files, and load them continuously.
 
-``land_bar_stream`` is Spark's file sink: files are committed to the sink's
-log only after they are written, and the checkpoint records the offsets, so
-a restart resumes without losing or repeating a message. Each data line is
-the message text unchanged; the CSV header is the landing header, written at
-the top of every file. Messages that are not valid UTF-8 go to a quarantine
-table through a second query on the same source.
+``land_bar_stream`` writes each micro-batch into folders of its own below those of the
+day, and commits its offsets only afterwards. A batch that is repeated after a
+stop replaces its own files, so no message is lost or landed twice. Each data line is
+the message text unchanged, below the landing header that begins every file.
 """
 
 from __future__ import annotations
@@ -20,50 +18,46 @@ from quotelake.operators import csv_lines
 from quotelake.schemas import BAR_COLUMNS, LANDING_HEADER
 from quotelake.sinks.bar_table import BAR_KEY, with_trade_day
 from quotelake.sinks.keyed_table import upsert
+from quotelake.streaming.documents import quarantine_invalid
 
-# The CSV writer leaves out rows without text, so this character stands for an empty message.
-EMPTY_LINE = "\u0003"
+def landing_files(messages: DataFrame, max_records: int) -> DataFrame:
+    """Valid bar messages as whole files: year, month, day (UTC date of the send time) and text.
 
-# Landing CSV options: the line is the whole record, so no quoting, no
-# trimming and no escaping.
-LANDING_CSV = {"header": "true", "quote": "", "escape": "", "sep": "\u0001",
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-               "emptyValue": EMPTY_LINE, "nullValue": ""}
-
-
-def landing_lines(stream: DataFrame) -> DataFrame:
-    """Valid bar messages as landing rows: year, month, day (UTC date of the send time) and line."""
+    A range of ``max_records`` offsets is gathered at a time, so a task holds no more than that
+    many lines of each topic partition.
+    """
     day = utc_date("timestamp")
-    return stream.filter(is_valid_text("value")).select(
+    lines = messages.filter(is_valid_text("value")).groupBy(
         F.year(day).alias("year"), F.month(day).alias("month"), F.dayofmonth(day).alias("day"),
-        decoded_text("value").alias(LANDING_HEADER))
+        F.floor(F.col("offset") / max_records)).agg(
+        F.array_sort(F.collect_list(F.struct("partition", "offset", decoded_text("value").alias("line")))).alias("lines"))
+    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(max_records))
+    parts = lines.select("year", "month", "day", F.explode(F.transform(starts, lambda i: F.slice("lines", i, max_records))).alias("part"))
+    return parts.select("year", "month", "day", F.concat_ws("\n", F.lit(LANDING_HEADER), "part.line").alias("value"))
 
 
 def land_bar_stream(stream: DataFrame, root: str, checkpoint: str, quarantine: str,
-                    max_records: int = 10_000, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Start the landing query (CSV under year=/month=/day=) and its quarantine query."""
-    trig = trigger or {"processingTime": "0 seconds"}
-    writer = (landing_lines(stream).writeStream.format("csv").options(**LANDING_CSV)
-              .option("maxRecordsPerFile", max_records)
-              .partitionBy("year", "month", "day")
-              .option("checkpointLocation", f"{checkpoint}/landing").option("path", root))
-    landing = writer.trigger(**trig).start()
-    bad = stream.filter(~is_valid_text("value"))
-    quarantined = (bad.writeStream.format("parquet").option("path", quarantine)
-                   .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(**trig).start())
-    return [landing, quarantined]
+                    max_records: int = 10_000, trigger: dict | None = None) -> StreamingQuery:
+    """Archive bar messages under ``year=/month=/day=/batch=``; those that are not UTF-8 go to ``quarantine``."""
+    def save(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            files = landing_files(batch, max_records).withColumn("batch", F.lit(batch_id))
+            # Each row is a whole file.
+            (files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", 1)
+             .partitionBy("year", "month", "day", "batch").text(root))
+            quarantine_invalid(batch, batch_id, quarantine)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Landed data lines read back through the sink's commit log: year, month, day, line.
-
-    Files are read as text, so the line of an empty message is kept. Header
-    lines are told by their text, which no bar message has.
-    """
-    lines = spark.read.text(root)
-    return lines.filter(F.col("value") != LANDING_HEADER).select(
-        F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"),
-        F.when(F.col("value") == EMPTY_LINE, "").otherwise(F.col("value")).alias("line"))
+    """Landed data lines read back: year, month, day, line. No bar message has the text of the header."""
+    lines = spark.read.schema("value string, year int, month int, day int, batch bigint").option("lineSep", "\n").text(root)
+    return lines.filter(F.col("value") != LANDING_HEADER).select("year", "month", "day", F.col("value").alias("line"))
 
 
 # Load provenance kept beside each bar so that a later file wins a key

@@ -1,15 +1,15 @@
-"""Stateful tick streams: daily bars, running top movers and an arrival monitor.
-
-Daily bars need each distinct message once per trade day (its first copy by
-(timestamp, partition, offset)), which no mergeable aggregate gives across
-micro-batches. So each batch merges its usable ticks into a keyed store of
-first copies, partitioned by trade day, and then rebuilds the bars and the
-top-mover board of the days it touched from that store. The store converges
-to the same rows however the stream is cut, and the rebuilt days are pure
-functions of the store, so replays and restarts change nothing.
-
-The arrival monitor is a plain streaming aggregation in update mode; its
-state is one small row per minute.
+"""Stateful tick streams: daily bars, running top movers, breakout alerts and an arrival monitor.
+
+Bars count each distinct message of a trade day once, by its first copy in
+(timestamp, partition, offset) order. Spark's state store remembers the first
+copy of each message, and when a message was first seen and first used, so
+each batch knows what is new in it. It adds one row for each symbol that it
+touches to a log of changes; no earlier tick or bar is read or written again.
+The merged log is the same however the stream is cut into batches, and
+a batch that is repeated after a stop replaces its own rows.
+
+State is kept in the executors' memory by default. For streams with many
+messages a day, set ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
 """
 
 from __future__ import annotations
@@ -18,99 +18,162 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotelake.functions.columns import number_or_null, utc_date
 from quotelake.operators.ticks import ORDER_KEY, usable_ticks
 from quotelake.operators.topic_audit import tick_rate_per_minute
+from quotelake.sinks.change_log import read_changes, write_changes
 from quotelake.sinks.keyed_table import upsert, write_tasks
 
-STORE_COLUMNS = ["trade_day", "value", "timestamp", "partition", "offset", "symbol", "time",
-                 "price", "volume", "late"]
 LATE_SECONDS = 2 * 3600
+#: A day's state is dropped when messages are this much newer than its end; messages older than that are ignored.
+FORGET_AFTER = "7 days"
 
+_ORDER = "timestamp: timestamp, partition: int, offset: bigint"
+BAR_CHANGES = (
+    f"trade_day date, symbol string, seen bigint, ticks bigint, volume double, high double, low double, "
+    f"open struct<time: string, {_ORDER}, price: double>, time string, last array<struct<value: binary, {_ORDER}, price: double>>")
 
-def mark_late(ticks: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
+
+def first_seen_ticks(stream: DataFrame, late_seconds: int | None, forget_after: str = FORGET_AFTER) -> DataFrame:
+    """Each usable message that a batch brings, with its first copy so far.
+
+    ``is_new`` tells messages that no earlier batch had. ``use`` is ``now`` for those that count from this batch on, ``before``
+    for those that counted already and NULL for those that are late, which means that all copies were sent more than
+    ``late_seconds`` after the trade.
+    """
+    ticks = usable_ticks(stream.withWatermark("timestamp", forget_after))
     delay = F.unix_micros("timestamp") - F.unix_micros("trade_ts")
-    return ticks.withColumn("late", delay > F.lit(late_seconds * 1_000_000))
+    on_time = F.lit(True) if late_seconds is None else delay <= F.lit(late_seconds * 1_000_000)
+    # The time of a batch is fixed when it is planned and stays the same when it is repeated.
+    kept = ticks.withColumn("_batch", F.current_timestamp()).groupBy(F.window("timestamp", "1 day").alias("day"), "symbol", "time", "value").agg(
+        F.min(F.struct(*ORDER_KEY, "price", "volume")).alias("first"), F.min("_batch").alias("seen"),
+        F.min(F.when(on_time, F.col("_batch"))).alias("used"), F.max("_batch").alias("touched"))
+    return kept.select(utc_date("day.start").alias("trade_day"), "symbol", "time", "value", "first.*",
+                       (F.col("seen") == F.col("touched")).alias("is_new"),
+                       F.when(F.col("used") == F.col("touched"), "now").when(F.col("used").isNotNull(), "before").alias("use"))
+
+
+def bar_changes(ticks: DataFrame) -> DataFrame:
+    """One row for each message of :func:`first_seen_ticks`, in the form in which changes of bars are merged."""
+    counts, used = F.coalesce(F.col("use") == "now", F.lit(False)), F.col("use").isNotNull()
+    return ticks.select(
+        "trade_day", "symbol", F.col("is_new").cast("long").alias("seen"), counts.cast("long").alias("ticks"),
+        F.when(counts, F.col("volume")).otherwise(0.0).alias("volume"), F.when(used, F.col("price")).alias("high"),
+        F.when(used, F.col("price")).alias("low"), F.when(used, F.struct("time", *ORDER_KEY, "price")).alias("open"),
+        F.when(used, F.col("time")).alias("time"), F.when(used, F.array(F.struct("value", *ORDER_KEY, "price"))).alias("last"))
+
+
+def merge_bars(changes: DataFrame) -> DataFrame:
+    """Changes of one (trade_day, symbol) as one.
+
+    Of the trades only those of the last second are kept, as an earlier copy of one of them may still change which was last.
+    """
+    common = [F.sum("seen").alias("seen"), F.sum("ticks").alias("ticks"), F.sum("volume").alias("volume"),
+              F.max("high").alias("high"), F.min("low").alias("low"), F.min("open").alias("open")]
+    seconds = changes.groupBy("trade_day", "symbol", "time").agg(*common, F.array_distinct(F.flatten(F.collect_list("last"))).alias("last"))
+    merged = seconds.groupBy("trade_day", "symbol").agg(*common, F.max("time").alias("time"), F.max_by("last", "time").alias("last"))
+    return merged.select(*changes.columns)
+
+
+def daily_bars(merged: DataFrame) -> DataFrame:
+    """Merged changes as bars; symbols with late ticks alone have none."""
+    copies = F.array_sort("last")
+    first = F.filter("_last", lambda copy, i: (i == 0) | (F.get("_last", i - 1).value != copy.value))
+    close = F.array_max(F.transform(first, lambda copy: F.struct(*[copy[name] for name in (*ORDER_KEY, "price")]))).price
+    return merged.where("ticks > 0").withColumn("_last", copies).select(
+        "trade_day", "symbol", F.col("open.price").alias("open"), "high", "low", close.alias("close"), "volume", "ticks")
+
+
+def _start(rows: DataFrame, save, checkpoint: str, trigger: dict | None, mode: str = "update") -> StreamingQuery:
+    writer = rows.writeStream.outputMode(mode).foreachBatch(save).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
 
 
-def merge_first_copies(spark: SparkSession, batch: DataFrame, store: str) -> list:
-    """Merge a batch's usable ticks into the first-copy store; returns the touched trade days."""
-    rows = mark_late(usable_ticks(batch)).select(*STORE_COLUMNS).persist()
-    try:
-        days = [r[0] for r in rows.select("trade_day").distinct().collect()]
-        first = [-F.unix_micros("timestamp"), -F.col("partition"), -F.col("offset")]
-        upsert(spark, rows, store, ["trade_day", "value"], "trade_day", STORE_COLUMNS, first,
-               compare_stored=True, large_partitions=True)
-    finally:
-        rows.unpersist()
-    return days
+def streaming_daily_bars(stream: DataFrame, log: str, checkpoint: str, trigger: dict | None = None,
+                         late_seconds: int | None = LATE_SECONDS) -> StreamingQuery:
+    """Daily bars kept up to date from the tick stream; ticks over two hours late are counted, not used."""
+    def save(batch: DataFrame, batch_id: int) -> None:
+        write_changes(merge_bars(bar_changes(batch)), log, batch_id, merge_bars)
+
+    return _start(first_seen_ticks(stream, late_seconds), save, checkpoint, trigger)
 
 
-def bars_of_days(store_rows: DataFrame) -> DataFrame:
-    """Daily OHLCV bars per (trade_day, symbol) from on-time first copies."""
-    key = F.struct("time", *ORDER_KEY)
-    return store_rows.filter(~F.col("late")).groupBy("trade_day", "symbol").agg(
-        F.min_by("price", key).alias("open"), F.max("price").alias("high"),
-        F.min("price").alias("low"), F.max_by("price", key).alias("close"),
-        F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("ticks"))
+def read_daily_bars(spark: SparkSession, log: str) -> DataFrame:
+    """The bars of :func:`streaming_daily_bars` as they stand."""
+    return daily_bars(merge_bars(read_changes(spark, log, BAR_CHANGES)))
 
 
-def late_counts(store_rows: DataFrame) -> DataFrame:
-    return store_rows.groupBy("trade_day").agg(F.count_if("late").alias("late_ticks"))
+def read_late_counts(spark: SparkSession, log: str) -> DataFrame:
+    """For each trade day, the distinct ticks that came too late for the bars."""
+    return read_changes(spark, log, BAR_CHANGES).groupBy("trade_day").agg((F.sum("seen") - F.sum("ticks")).alias("late_ticks"))
 
 
-def top_movers(store_rows: DataFrame, n: int = 10) -> DataFrame:
+def top_movers(bars: DataFrame, n: int = 10) -> DataFrame:
     """Per trade day, the n symbols with the largest first-to-last trade change."""
-    key = F.struct("time", *ORDER_KEY)
-    oc = store_rows.groupBy("trade_day", "symbol").agg(
-        F.min_by("price", key).alias("open"), F.max_by("price", key).alias("close"))
-    oc = oc.withColumn("change", (F.col("close") - F.col("open")) / F.col("open") * 100)
+    moved = bars.withColumn("change", (F.col("close") - F.col("open")) / F.col("open") * 100)
     w = Window.partitionBy("trade_day").orderBy(F.col("change").desc(), F.col("symbol").asc())
-    ranked = oc.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+    ranked = moved.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
     return ranked.select("trade_day", F.col("rank").cast("int"), "symbol", "open", "close", "change")
 
 
-def _rewrite_days(df: DataFrame, path: str) -> None:
-    (df.repartition(write_tasks(df), "trade_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("trade_day").parquet(path))
+def streaming_top_movers(stream: DataFrame, log: str, board: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Running top-ten gainers, published to ``board`` after every batch for the trade days that it touches."""
+    spark = stream.sparkSession
 
+    def save(batch: DataFrame, batch_id: int) -> None:
+        write_changes(merge_bars(bar_changes(batch)), log, batch_id, merge_bars)
+        days = [row.trade_day for row in batch.select("trade_day").distinct().collect()]
+        changes = read_changes(spark, log, BAR_CHANGES).where(F.col("trade_day").isin(days))
+        movers = top_movers(daily_bars(merge_bars(changes)))
+        (movers.repartition(write_tasks(movers), "trade_day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("trade_day").parquet(board))
 
-def rebuild_days(spark: SparkSession, store: str, days: list, outputs: dict) -> None:
-    """Recompute the touched days of every requested output from the store."""
-    if not days:
-        return
-    rows = spark.read.parquet(store).filter(F.col("trade_day").isin(days))
-    if "bars" in outputs:
-        _rewrite_days(bars_of_days(rows), outputs["bars"])
-    if "late" in outputs:
-        _rewrite_days(late_counts(rows), outputs["late"])
-    if "movers" in outputs:
-        _rewrite_days(top_movers(rows.filter(~F.col("late")) if outputs.get("drop_late") else rows),
-                      outputs["movers"])
+    return _start(first_seen_ticks(stream, None), save, checkpoint, trigger)
 
 
-def tick_state_stream(stream: DataFrame, store: str, outputs: dict, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Run the first-copy store and rebuild ``outputs`` (paths for 'bars', 'late', 'movers')."""
-    spark = stream.sparkSession
+def closing_highs(bars: DataFrame) -> DataFrame:
+    """(symbol, level): the highest stored close of every symbol that has one."""
+    return bars.groupBy("symbol").agg(F.max(number_or_null("close")).alias("level")).where("level IS NOT NULL")
 
-    def save(batch: DataFrame, batch_id: int) -> None:
-        days = merge_first_copies(spark, batch, store)
-        rebuild_days(spark, store, days, outputs)
 
-    writer = stream.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
+def breakouts(ticks: DataFrame, levels: DataFrame) -> DataFrame:
+    """Usable ticks above their symbol's level, as candidates for its alert of the day."""
+    above = F.try_divide(F.col("price"), F.col("level"))
+    return ticks.join(levels, "symbol").where("price > level").select(
+        F.window("timestamp", "1 day").alias("day"), "symbol",
+        F.struct(*ORDER_KEY, "time", "price", "level", ((above - 1) * 100).alias("above")).alias("alert"))
 
 
-def streaming_daily_bars(stream: DataFrame, store: str, bars: str, late: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Daily bars kept up to date from the tick stream; ticks over two hours late are counted, not used."""
-    return tick_state_stream(stream, store, {"bars": bars, "late": late}, checkpoint, trigger)
+ALERTS = (
+    f"trade_day date, symbol string, alert struct<{_ORDER}, time: string, price: double, level: double, above: double>")
+
+
+def first_alerts(alerts: DataFrame) -> DataFrame:
+    """One alert for each (trade_day, symbol): that of the earliest message."""
+    return alerts.groupBy("trade_day", "symbol").agg(F.min("alert").alias("alert"))
+
+
+def live_breakout_alerts(stream: DataFrame, bars: DataFrame, log: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Alert when a symbol trades above every close in its stored history, once for each symbol and trade day.
 
+    The state store holds the alerts of the last days, one row each. A batch publishes
+    those that it raises; only a message sent earlier than that of an alert replaces it. The stored bars are read beside each batch.
+    """
+    found = breakouts(usable_ticks(stream.withWatermark("timestamp", FORGET_AFTER)), closing_highs(bars))
+    alerts = found.groupBy("day", "symbol").agg(F.min("alert").alias("alert")).select(
+        utc_date("day.start").alias("trade_day"), "symbol", "alert")
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch, log, batch_id, first_alerts)
+
+    return _start(alerts, save, checkpoint, trigger)
 
-def streaming_top_movers(stream: DataFrame, store: str, movers: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Running top-ten gainers per trade day, republished after every batch."""
-    return tick_state_stream(stream, store, {"movers": movers}, checkpoint, trigger)
+
+def read_alerts(spark: SparkSession, log: str) -> DataFrame:
+    """The alerts of :func:`live_breakout_alerts` as they stand."""
+    alerts = first_alerts(read_changes(spark, log, ALERTS))
+    return alerts.select("trade_day", "symbol", *[f"alert.{name}" for name in ("time", "price", "level", "above")],
+                         F.col("alert.timestamp").alias("alerted_at"))
 
 
 def tick_rate_stream(stream: DataFrame, table: str, checkpoint: str,
@@ -123,6 +186,4 @@ def tick_rate_stream(stream: DataFrame, table: str, checkpoint: str,
         rows = batch.withColumn("day", F.to_date("minute"))
         upsert(spark, rows, table, ["minute"], "day", ["minute", "messages", "bytes", "partitions", "day"])
 
-    writer = (rates.writeStream.outputMode("update").foreachBatch(save)
-              .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
+    return _start(rates, save, checkpoint, trigger)

@@ -45,8 +45,7 @@ def test_published_ticks_are_streamed(spark, tmp_path):
 
 def test_an_empty_message_is_landed(spark, tmp_path):
     publish_ticks(spark.createDataFrame([("A,1",), ("",)], "value string"), path=f"{tmp_path}/topic")
-    for query in landing.land_bar_stream(topic_stream(spark, f"{tmp_path}/topic"), f"{tmp_path}/land", f"{tmp_path}/ckpt", f"{tmp_path}/bad", trigger={"availableNow": True}):
-        query.awaitTermination()
+    landing.land_bar_stream(topic_stream(spark, f"{tmp_path}/topic"), f"{tmp_path}/land", f"{tmp_path}/ckpt", f"{tmp_path}/bad", trigger={"availableNow": True}).awaitTermination()
     assert sorted(r.line for r in landing.read_landed(spark, f"{tmp_path}/land").collect()) == ["", "A,1"]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.ticks import bars_from_ticks
 from quotelake.schemas import TOPIC_SCHEMA
+from quotelake.sinks.change_log import read_changes, write_changes
 from quotelake.session import work_path
 from quotelake.sources.topics import topic_stream
 from quotelake.streaming import documents, landing, tick_state
@@ -107,31 +108,81 @@ def test_batch_sequence_numbers_in_partition_offset_order(spark):
     assert [r.doc_id for r in ordered] == [f"7_{i}" for i in range(1, len(got) + 1)]
 
 
+def _bars(spark, src, log, checkpoint, per_trigger=1):
+    tick_state.streaming_daily_bars(topic_stream(spark, src, max_files_per_trigger=per_trigger), log, checkpoint, DONE).awaitTermination()
+    return tick_state.read_daily_bars(spark, log)
+
+
 def test_streaming_bars_equal_batch_bars_without_late_ticks(spark):
     rows = _messages()
-    src = _stage(spark, rows, 4)
-    bars, late = work_path(spark, "bars"), work_path(spark, "late")
-    q = tick_state.streaming_daily_bars(topic_stream(spark, src, max_files_per_trigger=1), work_path(spark, "fc"),
-                                        bars, late, work_path(spark, "ckpt"), DONE)
-    q.awaitTermination()
+    log = work_path(spark, "bars")
+    got = _bars(spark, _stage(spark, rows, 4), log, work_path(spark, "ckpt"))
     feed = spark.createDataFrame(rows, TOPIC_SCHEMA)
     want = bars_from_ticks(feed.filter(~F.col("value").cast("string").startswith("EEE")))
-    got = spark.read.parquet(bars).select(*want.columns)
     assert _rows(got) == _rows(want)
-    assert spark.read.parquet(late).first().late_ticks == 1
+    assert tick_state.read_late_counts(spark, log).first().late_ticks == 1
+
+
+def test_bars_follow_first_copies_that_arrive_last(spark):
+    # Made-up trades of one second: X was sent first, but its first copy arrives after that of Y; Z is late until then.
+    def sent(text, offset, seconds):
+        return (None, bytearray(text), "intraday-ticks", 0, offset, T0 + dt.timedelta(seconds=seconds), 0)
+
+    x, y, z = (b"AAA,%d,10,0,0,0,0,True,0,%s" % (price, time) for price, time in ((7, b"09:00:05"), (8, b"09:00:05"), (9, b"08:59:00")))
+    batches = [[sent(x, 5, 50), sent(z, 6, 9000)], [sent(y, 3, 30), sent(z, 6, 9000)], [sent(x, 1, 10), sent(z, 2, 20), sent(x, 5, 50)]]
+    src, log, ckpt = work_path(spark, "topic"), work_path(spark, "bars"), work_path(spark, "ckpt")
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        got = _bars(spark, src, log, ckpt)
+        whole = spark.createDataFrame([row for part in batches[:i + 1] for row in part if i == 2 or not row[1].startswith(b"AAA,9")], TOPIC_SCHEMA)
+        assert _rows(got) == _rows(bars_from_ticks(whole))
+        assert tick_state.read_late_counts(spark, log).first().late_ticks == (i < 2)
+
+
+def test_log_snapshots_change_nothing(spark):
+    log = work_path(spark, "log")
+
+    def merge(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    for batch in (0, 1, 2, 2, 3, 4, 4, 5):  # some batches are repeated, as after a stop
+        write_changes(spark.createDataFrame([(batch % 2, 10 ** batch)], "k int, n long"), log, batch, merge, every=2)
+    rows = read_changes(spark, log, "k int, n long")
+    assert rows.count() == 4  # a snapshot of two keys and two batches
+    assert {(r.k, r.n) for r in merge(rows).collect()} == {(0, 10101), (1, 101010)}
+
+
+def test_one_alert_for_each_symbol_and_day(spark):
+    bars = spark.createDataFrame([("AAA", 10.2), ("AAA", float("nan")), ("BBB", None), ("DDD", 9.0)], "symbol string, close double")
+    found = []
+    for per_trigger in (None, 1):
+        log = work_path(spark, "alerts")
+        for _ in range(2):  # a second start finds nothing new
+            ckpt = f"{log}-ckpt"
+            src = found[0][0] if found else _stage(spark, _messages(), 4)
+            tick_state.live_breakout_alerts(topic_stream(spark, src, max_files_per_trigger=per_trigger), bars, log, ckpt, DONE).awaitTermination()
+        found.append((src, _rows(tick_state.read_alerts(spark, log))))
+    (row,) = found[0][1]
+    assert found[0][1] == found[1][1] and row[1:5] == ("AAA", "09:00:05", 10.5, 10.2) and row[6] == T0 + dt.timedelta(seconds=10)
+
+
+def test_tail_prints_every_message(spark, capsys):
+    documents.tail_ticks(topic_stream(spark, _stage(spark, _messages() * 5, 2)), trigger=DONE).awaitTermination()
+    shown = capsys.readouterr().out.splitlines()
+    assert len(shown) == 55 and sum("(not UTF-8)" in line for line in shown) == 5
 
 
 def test_landing_restart_lands_each_message_once(spark):
     rows = [(None, bytearray(f"S{i:02d},1,2,0.5,1.5,100,2024-06-1{i % 3}T00:00:00.000Z".encode()), "eod-bars",
              0, i, T0 + dt.timedelta(days=i % 3), 0) for i in range(12)]
+    rows += [(None, bytearray(text), "eod-bars", 0, 50 + i, T0, 0) for i, text in enumerate((b"", b"ends in CR\r", b'"', b" a "))]
     rows.append((None, bytearray(b"\xff\xfe"), "eod-bars", 0, 99, T0, 0))
     root = work_path(spark, "topic-bars")
     df = spark.createDataFrame(rows, TOPIC_SCHEMA)
     df.filter(F.col("offset") < 6).coalesce(1).write.parquet(root)
     out, ckpt, quar = work_path(spark, "landing"), work_path(spark, "ckpt"), work_path(spark, "quar")
     def run():
-        for q in landing.land_bar_stream(topic_stream(spark, root), out, ckpt, quar, max_records=2, trigger=DONE):
-            q.awaitTermination()
+        landing.land_bar_stream(topic_stream(spark, root), out, ckpt, quar, max_records=2, trigger=DONE).awaitTermination()
 
     run()
     df.filter(F.col("offset") >= 6).coalesce(1).write.mode("append").parquet(root)
@@ -139,13 +190,16 @@ def test_landing_restart_lands_each_message_once(spark):
     run()
     landed = landing.read_landed(spark, out)
     lines = sorted(r.line for r in landed.collect())
-    assert lines == sorted(bytes(r[1]).decode() for r in rows[:12])
+    assert lines == sorted(bytes(r[1]).decode() for r in rows[:-1])
     assert spark.read.parquet(quar).count() == 1
     local = out[len("file:"):] if out.startswith("file:") else out
+    read = 0
     for folder, _, files in os.walk(local):
         for name in files:
-            if name.endswith(".csv"):
-                with open(os.path.join(folder, name)) as fh:
-                    content = fh.read().splitlines()
+            if name.endswith(".txt"):
+                with open(os.path.join(folder, name), newline="") as fh:
+                    content = fh.read().split("\n")[:-1]
                 assert content[0] == "Symbol, Open, High, Low, Close, Volume, Trading date"
                 assert 1 <= len(content) - 1 <= 2
+                read += len(content) - 1
+    assert read == len(lines)
