@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from quotelake.session import work_path
+from quotelake.session import stored as stored
 
 
 #: Bytes of text that a Python function gets at once, or one longer text.
@@ -57,17 +57,6 @@ def map_texts(df: DataFrame, keep: list[str], column: str, made: str,
     return rows.mapInArrow(run, out)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared checkpoint folder and read it back.
-
-    This cuts the lineage: what later steps read survives a lost executor
-    and is not computed again.
-    """
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def chunks(texts: list[str], size: int = 1 << 18) -> Iterator[tuple[int, int]]:
     """Index ranges of ``texts`` that hold about ``size`` characters each, or one longer text."""
     start = total = 0
