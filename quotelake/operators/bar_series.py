@@ -239,3 +239,23 @@ def relative_strength_index(bars: DataFrame, period: int = 14) -> DataFrame:
     usable = bars.select("symbol", "trading_date", "close").filter(is_number("close"))
     out = usable.groupBy("symbol").applyInPandas(_rsi_group(period), RSI_SCHEMA)
     return out.withColumnRenamed("rsi", f"rsi_{period}")
+
+
+def crossover_backtest(bars: DataFrame, short: int = 5, long: int = 20, margin: float = 1e-9) -> DataFrame:
+    """Growth from holding a symbol while its short moving average is above the long one, and from holding it throughout.
+
+    A step leads from one bar's close to the next and begins once the long average is full. Bars without a positive close are
+    left out, and so are symbols without a step. Trades cost nothing.
+    """
+    w = by_symbol()
+    usable = bars.select("symbol", "trading_date", "close").where(is_number("close") & (F.col("close") > 0) & (F.col("close") < float("inf")))
+    fast, slow = (F.avg("close").over(w.rowsBetween(1 - n, 0)) for n in (short, long))
+    steps = usable.select("symbol", "close", F.row_number().over(w).alias("n"), F.lead("close").over(w).alias("next"),
+                          (fast > slow * (1 + margin)).alias("above"))
+    steps = steps.where((F.col("n") >= long) & F.col("next").isNotNull())
+    steps = steps.withColumn("entry", F.col("above") & ~F.lag("above", 1, False).over(Window.partitionBy("symbol").orderBy("n")))
+    growth = F.col("next") / F.col("close")
+    return steps.groupBy("symbol").agg(
+        F.count("*").alias("steps"), F.count_if("above").alias("held"), F.count_if("entry").alias("entries"),
+        F.product(F.when(F.col("above"), growth).otherwise(1.0)).alias("strategy_growth"),
+        (F.max_by("next", "n") / F.min_by("close", "n")).alias("hold_growth"))

@@ -132,3 +132,30 @@ def weekly_breadth(weekly: DataFrame) -> DataFrame:
         F.count_if(defined & (F.col("close") == F.col("open"))).alias("unchanged"),
         F.count_if(~defined).alias("undefined"),
         F.count(F.lit(1)).alias("symbols"))
+
+
+def recrawl_plan(universe: DataFrame, bars: DataFrame, offset_hours: int = EXCHANGE_UTC_OFFSET_HOURS) -> DataFrame:
+    """One quote request for each symbol and unbroken run of market days on which it has no bar.
+
+    Market days are numbered in order (the window over them holds one row for each day), so a run lies between the numbers of
+    two neighbouring bars of a symbol, and no pair of symbol and missing day is made.
+    """
+    local = bars.select("symbol", offset_date("trading_date", offset_hours).alias("day")).distinct()
+    days = local.select("day").distinct().withColumn("n", F.row_number().over(Window.orderBy("day")))
+    symbols = universe.select("symbol").distinct()
+    held = local.join(symbols, "symbol", "left_semi").join(days, "day").select("symbol", "n")
+    # Every symbol is given a bar before the first market day and one after the last.
+    ends = symbols.select("symbol", F.explode(F.array(F.lit(0), F.lit(days.count() + 1))).alias("n"))
+    before = F.lag("n").over(Window.partitionBy("symbol").orderBy("n"))
+    runs = held.unionByName(ends).withColumn("before", before).where("n - before > 1").select(
+        "symbol", (F.col("before") + 1).alias("first"), (F.col("n") - 1).alias("last"))
+
+    def dated(name: str) -> DataFrame:
+        return days.select(F.col("n").alias(name), F.col("day").alias(f"{name}_day"))
+
+    def midnight(day):
+        return F.unix_date(day).cast("long") * 86_400 - offset_hours * 3_600
+
+    return runs.join(dated("first"), "first").join(dated("last"), "last").select(
+        "symbol", "first_day", "last_day", (F.col("last") - F.col("first") + 1).cast("long").alias("days"),
+        midnight(F.date_sub("first_day", 1)).alias("range_from"), midnight(F.col("last_day")).alias("range_to"))

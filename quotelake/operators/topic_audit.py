@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import (
     DECIMAL_PATTERN, evaluate_once, is_number, iso_instant, offset_date, parse_decimal, utc_date)
+from quotelake.functions.json_replies import get_ci, json_number, json_text
 from quotelake.functions.messages import decoded_text, is_valid_text
+from quotelake.operators.replies import first_record
 from quotelake.operators.ticks import ORDER_KEY, bars_from_ticks
 from quotelake.schemas import BAR_LINE_FIELDS, EXCHANGE_UTC_OFFSET_HOURS, TICK_FIELDS
 
@@ -136,3 +138,31 @@ def tick_rate_per_minute(feed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("long").alias("bytes"),
         F.size(F.collect_set("partition")).cast("int").alias("partitions")))
+
+
+_NUMBERS = ["open", "high", "low", "close", "volume"]
+
+
+def bar_feed_vs_replies(feed: DataFrame, replies: DataFrame) -> DataFrame:
+    """Bar messages that agree with no quote reply that they may come from.
+
+    A message may come from any reply for its symbol whose first record has its trading date. Messages meet the distinct
+    values of these replies in one join and the latest reply in another, so each meets one row, however many replies there are.
+    """
+    said = feed.where(is_valid_text("value")).select("partition", "offset", F.split(decoded_text("value"), ",", -1).alias("parts"))
+    numbers = F.struct(*[parse_decimal(F.get("parts", F.lit(BAR_LINE_FIELDS.index(n)))).alias(n) for n in _NUMBERS])
+    messages = said.select("partition", "offset", F.get("parts", F.lit(0)).alias("symbol"),
+                           F.get("parts", F.lit(6)).alias("trading_date"), numbers.alias("sent"))
+    found = first_record(replies).where("has_data").select(
+        F.col("symbol").alias("_symbol"), F.coalesce(json_text(get_ci(F.col("rec"), "tradingDate")), F.lit("")).alias("_date"),
+        F.struct(*[json_number(get_ci(F.col("rec"), n)).alias(n) for n in _NUMBERS]).alias("replied"), "request_id", "requested_at")
+    source = (F.col("symbol") == F.col("_symbol")) & (F.coalesce("trading_date", F.lit("")) == F.col("_date"))
+    right = found.select("_symbol", "_date", "replied").distinct()
+    wrong = messages.join(right, source & F.col("sent").eqNullSafe(F.col("replied")), "left_anti")
+    latest = found.groupBy("_symbol", "_date").agg(
+        F.max_by(F.struct("request_id", "replied"), F.struct("requested_at", "request_id")).alias("latest"))
+    differs = F.array_compact(F.array(*[F.when(~F.col(f"sent.{n}").eqNullSafe(F.col(f"latest.replied.{n}")), n) for n in _NUMBERS]))
+    has_source = F.col("latest").isNotNull()
+    return wrong.join(latest, source, "left").select(
+        "partition", "offset", "symbol", "trading_date", F.when(has_source, "differs").otherwise("no_reply").alias("reason"),
+        F.col("latest.request_id").alias("request_id"), F.when(has_source, differs).alias("changed"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import bar_quality, bar_series, market
 from quotelake.session import work_path
+from quotelake.sources.symbols import symbol_universe
 from quotelake.sources.tables import read_table
 
 
@@ -121,6 +122,16 @@ def bar_quality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bar_quality.write_quality_split(_bars(spark, tables_dir), f"{root}/validated", f"{root}/quarantine")
 
 
+def recrawl_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quote requests that would fill every gap of the stored bars."""
+    return market.recrawl_plan(symbol_universe(read_table(spark, tables_dir, "symbol_lines")), _bars(spark, tables_dir))
+
+
+def crossover_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A moving-average crossover on every stored symbol against buying and holding."""
+    return bar_series.crossover_backtest(_bars(spark, tables_dir))
+
+
 def weekly_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per calendar week: symbols whose weekly bar rose, fell, stayed flat or is undefined."""
     return market.weekly_breadth(bar_series.resample(_bars(spark, tables_dir), "week"))

@@ -21,12 +21,13 @@ from quotelake.functions.columns import iso_instant, parse_decimal
 from quotelake.operators import replies as R
 from quotelake.sinks.keyed_table import table_exists
 from quotelake.schemas import BAR_COLUMNS, BAR_LINE_FIELDS
-from quotelake.session import work_path
+from quotelake.session import stored, work_path
 from quotelake.sinks.bar_table import read_bar_table, upsert_bars
 from quotelake.sinks.topics import publish
 from quotelake.sources.symbols import symbol_universe
 from quotelake.sources.tables import read_table
 from quotelake.sources.topics import topic_stream
+from quotelake.streaming.documents import read_tick_store, upsert_tick_documents
 from quotelake.streaming.landing import land_bar_stream, read_landed
 
 BAR_TOPIC = "eod-bars"
@@ -83,3 +84,36 @@ def end_of_day_ingest(spark: SparkSession, tables_dir: str, table_path: str | No
                                read_table(spark, tables_dir, "bar_replies"), path, work_dir, seed)
     rejects.write.parquet(f"{work_dir}/rejects")
     return read_bar_table(spark, path)
+
+
+TICK_TOPIC = "intraday-ticks"
+
+
+def intraday_chain(spark: SparkSession, symbol_lines: DataFrame, tick_replies: DataFrame, store: str, work_dir: str) -> DataFrame:
+    """Publish the newest trade of every usable reply and keep the topic's ticks in the keyed store; returns that store.
+
+    ``work_dir`` holds the topic, the failed symbols, the stream's checkpoint, the rejects and what is not UTF-8. A
+    second run on the same folder publishes and records only what is new in the replies.
+    """
+    def new(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
+        return rows.join(spark.read.parquet(path), key, "left_anti").select(*rows.columns) if table_exists(spark, path) else rows
+
+    universe, topic = symbol_universe(symbol_lines), f"{work_dir}/topic"
+    failures = R.crawl_failures(tick_replies, universe)
+    stored(new(failures, f"{work_dir}/fetch_failures", ["request_id"]), "new-failures").write.mode("append").parquet(f"{work_dir}/fetch_failures")
+    ticks = R.crawl_intraday_ticks(tick_replies, universe, keep=("requested_at",))
+    # Offsets follow the request ids, which decide between replies of one moment.
+    messages = ticks.select(
+        F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"), F.lit(TICK_TOPIC).alias("topic"),
+        F.lit(0).alias("partition"), F.col("request_id").alias("offset"), F.col("requested_at").alias("timestamp"), F.lit(0).alias("timestampType"))
+    publish(stored(new(messages, topic, ["timestamp", "value"]), "new-messages"), TICK_TOPIC, "parquet", topic)
+    upsert_tick_documents(topic_stream(spark, topic), store, f"{work_dir}/rejects", f"{work_dir}/quarantine",
+                          f"{work_dir}/checkpoint", {"availableNow": True}).awaitTermination()
+    return read_tick_store(spark, store)
+
+
+def intraday_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The keyed tick store after a run over the stored replies."""
+    work_dir = work_dir or work_path(spark, "intraday-run")
+    return intraday_chain(spark, read_table(spark, tables_dir, "symbol_lines"), read_table(spark, tables_dir, "tick_replies"),
+                          f"{work_dir}/store", work_dir)

@@ -13,33 +13,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import csv_lines
+from quotelake.operators.landing_archive import read_archive, write_compacted
 from quotelake.schemas import BAR_COLUMNS, LANDING_HEADER
-from quotelake.session import work_path
-from quotelake.sinks.bar_table import read_bar_table, upsert_bars
-from quotelake.sinks.keyed_table import table_exists
+from quotelake.session import stored, work_path
+from quotelake.sinks.bar_table import BAR_KEY, read_bar_table, upsert_bars
+from quotelake.sinks.external_store import BarStore
+from quotelake.sinks.keyed_table import table_exists, winners_per_key
 from quotelake.sources.line_files import read_line_files
 from quotelake.sources.tables import read_table
 
 
-def load_landing_lines(spark: SparkSession, lines: DataFrame, table_path: str,
+def _load(spark: SparkSession, parsed: DataFrame, order: list[str], target: str | BarStore, seed: DataFrame | None) -> DataFrame:
+    bars = csv_lines.accepted(parsed).select(*BAR_COLUMNS, *order)
+    columns = [F.col(c) for c in order]
+    if isinstance(target, BarStore):
+        target.send(stored(winners_per_key(bars, BAR_KEY, columns).select(*BAR_COLUMNS), "bars-to-send"))
+    else:
+        upsert_bars(spark, bars, target, columns, seed)
+    return csv_lines.rejected(parsed)
+
+
+def load_landing_lines(spark: SparkSession, lines: DataFrame, target: str | BarStore,
                        seed: DataFrame | None = None) -> DataFrame:
-    """Upsert landed CSV lines into the bar table; returns the rejected lines.
+    """Upsert landed CSV lines into the bar table at a path, or an external store; returns the rejected lines.
 
-    ``seed`` holds the stored bars when the table at ``table_path`` does not exist yet.
+    ``seed`` holds the stored bars when the table does not exist yet. Each key is written once.
     """
-    parsed = csv_lines.parse_landing_lines(lines)
-    bars = csv_lines.accepted(parsed).select(*BAR_COLUMNS, "file_epoch", "path", "line_no")
-    upsert_bars(spark, bars, table_path, [F.col(c) for c in csv_lines.LANDING_ORDER], seed)
-    return csv_lines.rejected(parsed)
+    return _load(spark, csv_lines.parse_landing_lines(lines), csv_lines.LANDING_ORDER, target, seed)
 
 
-def load_backfill_lines(spark: SparkSession, lines: DataFrame, table_path: str,
+def load_backfill_lines(spark: SparkSession, lines: DataFrame, target: str | BarStore,
                         seed: DataFrame | None = None) -> DataFrame:
-    """Upsert historical CSV lines into the bar table; returns the rejected lines."""
-    parsed = csv_lines.parse_backfill_lines(lines)
-    bars = csv_lines.accepted(parsed).select(*BAR_COLUMNS, "path", "line_no")
-    upsert_bars(spark, bars, table_path, [F.col(c) for c in csv_lines.BACKFILL_ORDER], seed)
-    return csv_lines.rejected(parsed)
+    """Upsert historical CSV lines like :func:`load_landing_lines`."""
+    return _load(spark, csv_lines.parse_backfill_lines(lines), csv_lines.BACKFILL_ORDER, target, seed)
 
 
 def _target(spark: SparkSession, tables_dir: str, table_path: str | None):
@@ -68,14 +74,14 @@ def load_backfill(spark: SparkSession, tables_dir: str, table_path: str | None =
     return read_bar_table(spark, path)
 
 
-def load_files(spark: SparkSession, kind: str, files: str, table_path: str) -> DataFrame:
-    """Load a CSV file, or a folder with all below it, into the bar table; returns the rejected lines.
+def load_files(spark: SparkSession, kind: str, files: str, target: str | BarStore, seed: DataFrame | None = None) -> DataFrame:
+    """Load a CSV file, or a folder with all below it, into a bar table or store; returns the rejected lines.
 
     ``kind`` is ``landing`` or ``backfill``. A path that does not exist is an
     error and leaves the table as it was.
     """
     load = {"landing": load_landing_lines, "backfill": load_backfill_lines}[kind]
-    return load(spark, read_line_files(spark, files), table_path)
+    return load(spark, read_line_files(spark, files), target, seed)
 
 
 def backfill_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,3 +99,10 @@ def correction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: folder date, data lines, bytes, header check, repeats."""
     return csv_lines.landing_file_stats(read_table(spark, tables_dir, "landed_csv"), LANDING_HEADER)
+
+
+def compact_landing(spark: SparkSession, tables_dir: str, archive: str | None = None) -> DataFrame:
+    """Rewrite the landing archive as few large files in a new folder; returns its data lines."""
+    archive = archive or work_path(spark, "compacted-landing")
+    write_compacted(read_table(spark, tables_dir, "landed_csv"), archive)
+    return read_archive(spark, archive)

@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import reports as R
-from quotelake.sources.tables import read_table
+from quotelake.sources.tables import read_table, stored_bars
 
 DEFAULT_DAY = "2024-05-15"
 
 
+def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored bars, with those that files were loaded into."""
+    path, seed = stored_bars(spark, tables_dir)
+    return spark.read.parquet(path) if seed is None else seed
+
+
 def daily_report(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, n: int = 10,
                  zone: str = "UTC", drop_undefined: bool = False) -> DataFrame:
     """Ten top gainers, losers and volume bars of one day (verb ``statistic``)."""
-    return R.daily_report(read_table(spark, tables_dir, "stock_bars"), day, n, zone, drop_undefined)
+    return R.daily_report(_bars(spark, tables_dir), day, n, zone, drop_undefined)
 
 
 def smallest_symbol(bars: DataFrame) -> str | None:
@@ -25,7 +31,7 @@ def smallest_symbol(bars: DataFrame) -> str | None:
 def symbol_history(spark: SparkSession, tables_dir: str, ticker: str | None = None,
                    n: int = 10) -> DataFrame:
     """The ten most recent bars of one ticker (verb ``history``)."""
-    bars = read_table(spark, tables_dir, "stock_bars")
+    bars = _bars(spark, tables_dir)
     if ticker is None:
         ticker = smallest_symbol(bars)
     return R.symbol_history(bars, ticker, n)

@@ -87,6 +87,11 @@ def reconcile_bars_with_ticks(spark: SparkSession, tables_dir: str) -> DataFrame
                                                  read_table(spark, tables_dir, "bar_feed"))
 
 
+def bar_feed_vs_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bar messages whose values differ from every quote reply that they may come from."""
+    return topic_audit.bar_feed_vs_replies(read_table(spark, tables_dir, "bar_feed"), read_table(spark, tables_dir, "bar_replies"))
+
+
 def session_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticks, volume and VWAP per trade day, symbol and trading session."""
     return ticks.session_volume_profile(_ticks(spark, tables_dir))

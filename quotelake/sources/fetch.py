@@ -1,7 +1,7 @@
 """Calling the quote service from Spark tasks, in parallel, without stopping on errors.
 
-Requests are rows; ``fetch`` repartitions them (the partition count is the
-number of concurrent callers) and runs a transport inside ``mapInPandas``.
+Requests are rows; ``fetch`` deals them over tasks, as many as their number asks for, and
+runs a transport inside ``mapInPandas``. A limit of calls a second is shared among the tasks that run at a time.
 Every request yields exactly one response row with the HTTP status, body
 and error text, so one failing symbol never stops the others. Spark may run
 a task twice, so responses should be stored before they are parsed.
@@ -22,6 +22,9 @@ RESPONSE_SCHEMA = ("symbol string, url string, http_status int, body string, err
 
 Transport = Callable[[dict], tuple]
 
+#: Requests that one task makes, unless the number of tasks is given.
+REQUESTS_A_TASK = 250
+
 
 def http_transport(timeout: float = 10.0) -> Transport:
     """A transport that GETs ``row['url']``; returns (status, body)."""
@@ -50,15 +53,36 @@ def _call_with_retries(transport: Transport, row: dict, retries: int, backoff: f
     return None, None, last_error, retries + 1
 
 
-def fetch(requests: DataFrame, transport_factory: Callable[[], Transport], parallelism: int = 8,
-          retries: int = 2, backoff: float = 0.5) -> DataFrame:
+def _paced(transport: Transport, pause: float) -> Transport:
+    """``transport`` with at least ``pause`` seconds from the start of one call to that of the next."""
+    due = 0.0
+
+    def call(row: dict) -> tuple:
+        nonlocal due
+        now = time.monotonic()
+        if due > now:
+            time.sleep(due - now)
+        due = max(due, now) + pause
+        return transport(row)
+
+    return call
+
+
+def fetch(requests: DataFrame, transport_factory: Callable[[], Transport], parallelism: int | None = None,
+          retries: int = 2, backoff: float = 0.5, calls_per_second: float | None = None) -> DataFrame:
     """One response row per request row (needs ``symbol`` and ``url`` columns).
 
+    ``parallelism`` is the number of tasks; by default each gets some hundred requests.
+
     ``transport_factory`` is called once per task, so connections and
     clients are built on the executor, never shipped from the driver.
     """
+    tasks = parallelism or max(1, -(-requests.count() // REQUESTS_A_TASK))
+    callers = min(tasks, requests.sparkSession.sparkContext.defaultParallelism)
+    pause = callers / calls_per_second if calls_per_second else 0.0
+
     def run(batches):
-        transport = transport_factory()
+        transport = _paced(transport_factory(), pause)
         for pdf in batches:
             out = []
             for row in pdf.to_dict("records"):
@@ -70,21 +94,21 @@ def fetch(requests: DataFrame, transport_factory: Callable[[], Transport], paral
             yield pd.DataFrame(out, columns=["symbol", "url", "http_status", "body", "error",
                                              "fetched_at", "attempts"])
 
-    return requests.repartition(parallelism).mapInPandas(run, RESPONSE_SCHEMA)
+    return requests.repartition(tasks).mapInPandas(run, RESPONSE_SCHEMA)
 
 
 def fetch_daily_bars(universe: DataFrame, days: list, base_url: str,
-                     transport_factory: Callable[[], Transport] | None = None, parallelism: int = 8,
-                     retries: int = 2) -> DataFrame:
+                     transport_factory: Callable[[], Transport] | None = None, parallelism: int | None = None,
+                     retries: int = 2, calls_per_second: float | None = None) -> DataFrame:
     """One daily-bar call per symbol and as-of day (yesterday's to today's local midnight)."""
     from quotelake.functions.requests import daily_request_url, with_request_windows
     requests = with_request_windows(universe, days).withColumn("url", daily_request_url(base_url))
-    return fetch(requests, transport_factory or http_transport, parallelism, retries)
+    return fetch(requests, transport_factory or http_transport, parallelism, retries, calls_per_second=calls_per_second)
 
 
 def fetch_intraday_ticks(universe: DataFrame, as_of, base_url: str, page: int = 0, size: int = 1,
-                         transport_factory: Callable[[], Transport] | None = None, parallelism: int = 8,
-                         retries: int = 2) -> DataFrame:
+                         transport_factory: Callable[[], Transport] | None = None, parallelism: int | None = None,
+                         retries: int = 2, calls_per_second: float | None = None) -> DataFrame:
     """One intraday call per symbol for one page of its latest trades."""
     from pyspark.sql import functions as F
 
@@ -92,4 +116,4 @@ def fetch_intraday_ticks(universe: DataFrame, as_of, base_url: str, page: int =
     requests = universe.select("symbol", F.lit(as_of).cast("date").alias("as_of"),
                                F.lit(page).alias("page"), F.lit(size).alias("page_size"))
     requests = requests.withColumn("url", intraday_request_url(base_url))
-    return fetch(requests, transport_factory or http_transport, parallelism, retries)
+    return fetch(requests, transport_factory or http_transport, parallelism, retries, calls_per_second=calls_per_second)

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_line_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+def read_line_files(spark: SparkSession, path: str, recursive: bool = True, keep_returns: bool = False) -> DataFrame:
     """Read every file under ``path`` as numbered lines (1-based), keyed by file path.
 
-    Each file is read whole and split into lines inside its task, which keeps
-    exact line numbers; it is meant for landing files, which the landing
-    writer rolls at a bounded row count. A trailing newline adds no line.
+    A large file is read by many tasks, a block each. Lines are counted for each block, and the sums of
+    the blocks before give exact numbers. Lines end with a line feed, which the last one may lack. A carriage return before it
+    is dropped unless ``keep_returns`` is set.
     """
-    raw = (spark.read.option("recursiveFileLookup", recursive)
-           .text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value"))
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    lines = raw.select("path", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"))
-    return lines.select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line") \
-        .filter(~((F.col("line") == "") & (F.col("line_no") == 1)))
+    raw = spark.read.option("recursiveFileLookup", recursive).option("lineSep", "\n").text(path)
+    lines = raw.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_block"),
+                       F.monotonically_increasing_id().alias("_id"), "value")
+    blocks = lines.groupBy("path", "_block").agg(F.count("*").alias("n"), F.min("_id").alias("first"))
+    before = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # The lines of a block are read in one go, so their ids follow each other.
+    shift = blocks.select("path", "_block", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1 - F.col("first")).alias("_shift"))
+    line = F.col("value") if keep_returns else F.regexp_replace("value", r"\r\z", "")
+    return lines.join(shift, ["path", "_block"]).select("path", (F.col("_id") + F.col("_shift")).alias("line_no"), line.alias("line"))
 
 
 def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:

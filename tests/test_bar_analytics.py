@@ -27,6 +27,8 @@ JOBS = [
     (J.monthly_bars, ["symbol", "month_start"]),
     (J.weekly_breadth, ["week_start"]),
     (J.bar_quality_check, ["symbol", "trading_date"]),
+    (J.recrawl_plan, ["symbol", "first_day"]),
+    (J.crossover_backtest, ["symbol"]),
     (J.duplicate_day_bars, ["symbol", "local_day"]),
 ]
 

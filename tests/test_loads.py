@@ -33,6 +33,12 @@ def test_report_matches_sql(spark, folder, job):
     assert_same(job(spark, t), duck_result(sql(f"plans/{job.__name__}.sql"), t), key)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_compaction_matches_sql(spark, folder):
+    t = _tables(folder)
+    assert_same(loads.compact_landing(spark, t), duck_result(sql("plans/compact_landing.sql"), t), ["line"])
+
+
 def _rows(df):
     return sorted((tuple("NaN" if v != v else v for v in r) for r in df.collect()), key=repr)
 
