@@ -28,6 +28,14 @@ def split_batch(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, end - start)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with more underscores before it while ``df`` has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def map_texts(df: DataFrame, keep: list[str], column: str, made: str,
               function: Callable[..., list[list]], also: tuple[str, ...] = (), kind: str = "string") -> DataFrame:
     """The ``keep`` columns of ``df`` and the columns that ``function`` makes.

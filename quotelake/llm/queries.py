@@ -77,7 +77,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def target_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much more each document reads like the documents labelled as good than like the corpus."""
     good = _table(spark, sf_dir, "labels").where("quality = 1")
-    return lm_scoring.cross_entropy_difference(_table(spark, sf_dir, "documents"), good, ["doc_id"])
+    return lm_scoring.cross_entropy_difference(_table(spark, sf_dir, "documents"), good, bpe.read_tokenizer(), ["doc_id"])
 
 
 def target_sample(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,7 +9,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from quotelake.llm import language, lm_scoring, quality, queries, toxicity
+from quotelake.llm import bpe, language, lm_scoring, quality, queries, toxicity
+from quotelake.llm.packing import token_encoding
+
+TOKENIZER = bpe.read_tokenizer()
+ENCODING = token_encoding(TOKENIZER)
 
 
 @pytest.fixture(scope="module")
@@ -97,14 +101,14 @@ def test_trees_learn_and_keep_their_direction():
 def test_target_likeness_from_plain_counts(spark):
     docs = [(1, "a b a b"), (2, "a b c"), (3, "c c d"), (4, None), (5, "D c, c"), (5, "zz")]
     got = lm_scoring.cross_entropy_difference(
-        spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame([(1,), (2,), (2,), (9,)], "doc_id int"),
-        ["doc_id"]).collect()
-    tokens = [["<", *re.findall(r"\w+", t.lower()), "<"] if t else [] for _, t in docs]
-    symbols = {w for t in tokens for w in t}
+        spark.createDataFrame([(*d, 0, "") for d in docs], "doc_id int, text string, _wanted int, _row string"),
+        spark.createDataFrame([(1,), (2,), (2,), (9,)], "doc_id int"), TOKENIZER, ["doc_id", "_row"]).drop("_row").collect()
+    tokens = [["<", *ENCODING.encode(t), "<"] if t else [] for _, t in docs]
+    symbols = [*range(ENCODING.n_vocab), "<"]
 
     def loss(texts, first, second):
         pairs = Counter(p for t in texts for p in zip(t, t[1:]))
-        unigram = {w: 1 + sum(n for (_, b), n in pairs.items() if b == w) for w in symbols}
+        unigram = Counter({w: 1 for w in symbols}) + Counter(b for t in texts for b in t[1:])
         before = sum(n for (a, _), n in pairs.items() if a == first)
         chance = pairs[first, second] + lm_scoring.SMOOTHING * unigram[second] / sum(unigram.values())
         return -np.log(chance / (before + lm_scoring.SMOOTHING))
@@ -114,11 +118,20 @@ def test_target_likeness_from_plain_counts(spark):
         assert row.n_tokens == len(gains) and row.score == pytest.approx(np.mean(gains) if gains else 0, abs=1e-5)
 
 
+def test_pairs_too_rare_to_send_are_joined(spark):
+    docs = [(i, f"{i} {i * i} word") for i in range(60)] + [(60, ""), (61, "word")]
+    table, target = spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame([(i,) for i in range(0, 60, 2)], "doc_id int")
+    sent = {r.doc_id: r.score for r in lm_scoring.cross_entropy_difference(table, target, TOKENIZER, ["doc_id"]).collect()}
+    joined = {r.doc_id: r.score for r in lm_scoring.cross_entropy_difference(table, target, TOKENIZER, ["doc_id"], frequent=20).collect()}
+    assert joined == pytest.approx(sent) and sent[60] == 0 and len(sent) == 62
+    assert lm_scoring.cross_entropy_difference(table.limit(0), target, TOKENIZER, ["doc_id"]).collect() == []
+
+
 def test_rare_words_tell_documents_apart(spark):
     common = " ".join(f"w{i} w{i}" for i in range(1500))
     docs = [(0, common), (1, "quark boson quark boson"), (2, "boson quark"), (3, "sonnet stanza")]
     found = lm_scoring.cross_entropy_difference(
-        spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame([(0,), (1,)], "doc_id int"), ["doc_id"])
+        spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame([(0,), (1,)], "doc_id int"), TOKENIZER, ["doc_id"])
     scores = {r.doc_id: r.score for r in found.collect()}
     assert scores[2] > scores[3] + 0.1
 
