@@ -10,6 +10,9 @@ a batch that is repeated after a stop replaces its own rows.
 
 State is kept in the executors' memory by default. For streams with many
 messages a day, set ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
+A stream that runs for long should also be given ``forget_after``, such as ``"7 days"``: the state of
+a day is then dropped once messages are that much newer, and older messages are ignored. Without it
+every message counts, in whatever order the topic's files or partitions are read.
 """
 
 from __future__ import annotations
@@ -25,8 +28,6 @@ from quotelake.sinks.change_log import read_changes, write_changes
 from quotelake.sinks.keyed_table import upsert, write_tasks
 
 LATE_SECONDS = 2 * 3600
-#: A day's state is dropped when messages are this much newer than its end; messages older than that are ignored.
-FORGET_AFTER = "7 days"
 
 _ORDER = "timestamp: timestamp, partition: int, offset: bigint"
 BAR_CHANGES = (
@@ -34,14 +35,18 @@ BAR_CHANGES = (
     f"open struct<time: string, {_ORDER}, price: double>, time string, last array<struct<value: binary, {_ORDER}, price: double>>")
 
 
-def first_seen_ticks(stream: DataFrame, late_seconds: int | None, forget_after: str = FORGET_AFTER) -> DataFrame:
+def _remembered(stream: DataFrame, forget_after: str | None) -> DataFrame:
+    return stream.withWatermark("timestamp", forget_after) if forget_after else stream
+
+
+def first_seen_ticks(stream: DataFrame, late_seconds: int | None, forget_after: str | None = None) -> DataFrame:
     """Each usable message that a batch brings, with its first copy so far.
 
     ``is_new`` tells messages that no earlier batch had. ``use`` is ``now`` for those that count from this batch on, ``before``
     for those that counted already and NULL for those that are late, which means that all copies were sent more than
     ``late_seconds`` after the trade.
     """
-    ticks = usable_ticks(stream.withWatermark("timestamp", forget_after))
+    ticks = usable_ticks(_remembered(stream, forget_after))
     delay = F.unix_micros("timestamp") - F.unix_micros("trade_ts")
     on_time = F.lit(True) if late_seconds is None else delay <= F.lit(late_seconds * 1_000_000)
     # The time of a batch is fixed when it is planned and stays the same when it is repeated.
@@ -90,12 +95,12 @@ def _start(rows: DataFrame, save, checkpoint: str, trigger: dict | None, mode: s
 
 
 def streaming_daily_bars(stream: DataFrame, log: str, checkpoint: str, trigger: dict | None = None,
-                         late_seconds: int | None = LATE_SECONDS) -> StreamingQuery:
+                         late_seconds: int | None = LATE_SECONDS, forget_after: str | None = None) -> StreamingQuery:
     """Daily bars kept up to date from the tick stream; ticks over two hours late are counted, not used."""
     def save(batch: DataFrame, batch_id: int) -> None:
         write_changes(merge_bars(bar_changes(batch)), log, batch_id, merge_bars)
 
-    return _start(first_seen_ticks(stream, late_seconds), save, checkpoint, trigger)
+    return _start(first_seen_ticks(stream, late_seconds, forget_after), save, checkpoint, trigger)
 
 
 def read_daily_bars(spark: SparkSession, log: str) -> DataFrame:
@@ -116,7 +121,8 @@ def top_movers(bars: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("trade_day", F.col("rank").cast("int"), "symbol", "open", "close", "change")
 
 
-def streaming_top_movers(stream: DataFrame, log: str, board: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def streaming_top_movers(stream: DataFrame, log: str, board: str, checkpoint: str, trigger: dict | None = None,
+                         forget_after: str | None = None) -> StreamingQuery:
     """Running top-ten gainers, published to ``board`` after every batch for the trade days that it touches."""
     spark = stream.sparkSession
 
@@ -128,7 +134,7 @@ def streaming_top_movers(stream: DataFrame, log: str, board: str, checkpoint: st
         (movers.repartition(write_tasks(movers), "trade_day").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("trade_day").parquet(board))
 
-    return _start(first_seen_ticks(stream, None), save, checkpoint, trigger)
+    return _start(first_seen_ticks(stream, None, forget_after), save, checkpoint, trigger)
 
 
 def closing_highs(bars: DataFrame) -> DataFrame:
@@ -153,13 +159,14 @@ def first_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy("trade_day", "symbol").agg(F.min("alert").alias("alert"))
 
 
-def live_breakout_alerts(stream: DataFrame, bars: DataFrame, log: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def live_breakout_alerts(stream: DataFrame, bars: DataFrame, log: str, checkpoint: str, trigger: dict | None = None,
+                         forget_after: str | None = None) -> StreamingQuery:
     """Alert when a symbol trades above every close in its stored history, once for each symbol and trade day.
 
-    The state store holds the alerts of the last days, one row each. A batch publishes
+    The state store holds one row for each alert. A batch publishes
     those that it raises; only a message sent earlier than that of an alert replaces it. The stored bars are read beside each batch.
     """
-    found = breakouts(usable_ticks(stream.withWatermark("timestamp", FORGET_AFTER)), closing_highs(bars))
+    found = breakouts(usable_ticks(_remembered(stream, forget_after)), closing_highs(bars))
     alerts = found.groupBy("day", "symbol").agg(F.min("alert").alias("alert")).select(
         utc_date("day.start").alias("trade_day"), "symbol", "alert")
 

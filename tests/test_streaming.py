@@ -139,6 +139,17 @@ def test_bars_follow_first_copies_that_arrive_last(spark):
         assert tick_state.read_late_counts(spark, log).first().late_ticks == (i < 2)
 
 
+def test_state_of_old_days_is_dropped_on_request(spark):
+    src, log, ckpt = work_path(spark, "topic"), work_path(spark, "bars"), work_path(spark, "ckpt")
+    value = bytearray(b"AAA,7,10,0,0,0,0,True,0,09:00:05")
+    for day in (0, 9, 10, 1):
+        row = (None, value, "intraday-ticks", 0, day, T0 + dt.timedelta(days=day), 0)
+        spark.createDataFrame([row], TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        tick_state.streaming_daily_bars(topic_stream(spark, src), log, ckpt, DONE, forget_after="7 days").awaitTermination()
+    days = {r.trade_day.day for r in tick_state.read_daily_bars(spark, log).collect()}
+    assert days == {(T0 + dt.timedelta(days=day)).day for day in (0, 9, 10)}
+
+
 def test_log_snapshots_change_nothing(spark):
     log = work_path(spark, "log")
 
@@ -154,16 +165,14 @@ def test_log_snapshots_change_nothing(spark):
 
 def test_one_alert_for_each_symbol_and_day(spark):
     bars = spark.createDataFrame([("AAA", 10.2), ("AAA", float("nan")), ("BBB", None), ("DDD", 9.0)], "symbol string, close double")
-    found = []
+    src, found = _stage(spark, _messages(), 4), []
     for per_trigger in (None, 1):
         log = work_path(spark, "alerts")
         for _ in range(2):  # a second start finds nothing new
-            ckpt = f"{log}-ckpt"
-            src = found[0][0] if found else _stage(spark, _messages(), 4)
-            tick_state.live_breakout_alerts(topic_stream(spark, src, max_files_per_trigger=per_trigger), bars, log, ckpt, DONE).awaitTermination()
-        found.append((src, _rows(tick_state.read_alerts(spark, log))))
-    (row,) = found[0][1]
-    assert found[0][1] == found[1][1] and row[1:5] == ("AAA", "09:00:05", 10.5, 10.2) and row[6] == T0 + dt.timedelta(seconds=10)
+            tick_state.live_breakout_alerts(topic_stream(spark, src, max_files_per_trigger=per_trigger), bars, log, f"{log}-ckpt", DONE).awaitTermination()
+        found.append(_rows(tick_state.read_alerts(spark, log)))
+    (row,) = found[0]
+    assert found[0] == found[1] and row[1:5] == ("AAA", "09:00:05", 10.5, 10.2) and row[6] == T0 + dt.timedelta(seconds=10)
 
 
 def test_tail_prints_every_message(spark, capsys):
