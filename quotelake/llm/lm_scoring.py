@@ -33,6 +33,26 @@ def token_pairs(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     return (tokens[:-1] << _BITS) | tokens[1:]
 
 
+class GainTable:
+    """Gains of pairs by a hash of the pair. Of pairs with one hash the last given stays, and the others are not found."""
+
+    _BITS = 21
+
+    def __init__(self, pairs: np.ndarray, gains: np.ndarray):
+        self.pairs, self.gains = np.full(1 << self._BITS, -1), np.zeros(1 << self._BITS)
+        places = self._places(pairs)
+        self.pairs[places], self.gains[places] = pairs, gains
+
+    def _places(self, pairs: np.ndarray) -> np.ndarray:
+        return ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self._BITS)).astype(np.int64)
+
+    def add_up(self, pairs: np.ndarray) -> tuple[float, np.ndarray]:
+        """The sum of the gains of the pairs found, and the other pairs."""
+        places = self._places(pairs)
+        there = self.pairs[places] == pairs
+        return float(self.gains[places[there]].sum()), pairs[~there]
+
+
 def pair_counts(docs: DataFrame, target: DataFrame, tokenizer: str, id_column: str, text_column: str) -> DataFrame:
     """(pair, n, n_target): how often each pair of tokens occurs in all documents and in those of the target."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
@@ -42,10 +62,11 @@ def pair_counts(docs: DataFrame, target: DataFrame, tokenizer: str, id_column: s
 
     def count(said: list[str], good: list[bool]) -> list[list]:
         found = [token_pairs(token_encoding(shared.value), text) for text in said]
-        pairs, at = np.unique(np.concatenate(found), return_inverse=True)
-        of_target = np.repeat(np.array(good, float), [*map(len, found)])
-        counts = [pairs, np.bincount(at, minlength=len(pairs)), np.bincount(at, of_target, len(pairs)).astype(np.int64)]
-        return [[values] + [[]] * (len(said) - 1) for values in counts]
+        pairs, n = np.unique(np.concatenate(found), return_counts=True)
+        wanted, times = np.unique(np.concatenate([found[0][:0], *(f for f, is_good in zip(found, good) if is_good)]), return_counts=True)
+        n_target = np.zeros_like(n)
+        n_target[np.searchsorted(pairs, wanted)] = times
+        return [[values] + [[]] * (len(said) - 1) for values in (pairs, n, n_target)]
 
     counted = map_texts(marked, [], "_said", "pair array<bigint>, n array<bigint>, n_target array<bigint>", count, ("_good",))
     return counted.select(F.inline(F.arrays_zip("pair", "n", "n_target"))).groupBy("pair").agg(
@@ -75,19 +96,21 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, tokenizer: str,
         return F.log((F.col(n) + SMOOTHING * unigram) / (token + SMOOTHING))
 
     gains = (pairs.withColumn("token", F.col("pair") % (1 << _BITS)).join(F.broadcast(tokens), "token")
-             .select("pair", (log_chance("n_target") - log_chance("n")).alias("gain"), (F.col("n") * frequent >= total.n).alias("frequent")))
-    sent = gains.where("frequent").toPandas().sort_values("pair")
+             .select("pair", (log_chance("n_target") - log_chance("n")).alias("gain"), "n", (F.col("n") * frequent >= total.n).alias("frequent")))
+    sent = gains.where("frequent").toPandas().sort_values(["n", "pair"])
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, sent.pair.to_numpy(np.int64), sent.gain.to_numpy(float)))
 
+    tables: list[GainTable] = []  # one for each task
+
     def score(said: list[str]) -> list[list]:
-        text_of, known, gain = shared.value
+        encoding = token_encoding(shared.value[0])
+        tables.extend([] if tables else [GainTable(*shared.value[1:])])
         out: list[list] = [[], [], [], []]
         for text in said:
-            found = token_pairs(token_encoding(text_of), text)
-            at = np.minimum(np.searchsorted(known, found), max(0, len(known) - 1))
-            there = known[at] == found if len(known) else np.zeros(len(found), bool)
-            rare, counts = np.unique(found[~there], return_counts=True)
-            for column, value in zip(out, (len(found), float(gain[at[there]].sum()), rare, counts)):
+            found = token_pairs(encoding, text)
+            known, others = tables[0].add_up(found)
+            rare, counts = np.unique(others, return_counts=True)
+            for column, value in zip(out, (len(found), known, rare, counts)):
                 column.append(value)
         return out
 
