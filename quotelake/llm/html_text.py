@@ -11,16 +11,18 @@ of a page say nothing about the template, so the next page that differs counts.
 from __future__ import annotations
 
 import re
-from difflib import SequenceMatcher
+from collections import Counter
 from html import unescape
+from math import isqrt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm.batches import map_texts, stored
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)|"""
-                    r"""<[!?][^>]*>|<(/?)([a-z][a-z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.I | re.S)
+# A tag ends before the next "<" outside quotes, so that broken tags are read once.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b(?:[^<>"']|"[^"]*"|'[^']*')*+>.*?(?:</\1\s*>|\Z)|"""
+                    r"""<[!?][^<>]*+>|<(/?)([a-z][a-z0-9-]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.I | re.S)
 _INLINE = set("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE = set("nav header footer aside form button select menu dialog head".split())
@@ -30,6 +32,8 @@ _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']
 _FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav\w*|"
     r"newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=$|[\s_-])", re.I)
+#: Within an article only these whole names do, as an article may have its own header or speak of social matters.
+_ARTICLE_FURNITURE_NAMES = re.compile(r"(?:^|\s)(?:ads?|advert|advertisement|comments|newsletter|share|sponsored)(?=$|\s)", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none""", re.I)
 
 
@@ -38,6 +42,7 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
     lines: list[tuple[str, bool]] = []
     text: list[str] = []
     stack: list[tuple[str, bool, bool]] = []  # element, in furniture, in an article
+    opened: Counter[str] = Counter()  # elements of each name on the stack
     furniture = article = False
 
     def end_line() -> None:
@@ -57,22 +62,26 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
         if name not in _INLINE:
             end_line()
         if closing:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                end_line() if stack[depth][1:] != (furniture, article) else None
-                del stack[depth:]
-                furniture, article = stack[-1][1:] if stack else (False, False)
+            # An end tag without a start is passed over; others also end what stands open inside.
+            while opened[name]:
+                ended = stack.pop()
+                opened[ended[0]] -= 1
+                if ended[0] == name:
+                    end_line() if ended[1:] != (furniture, article) else None
+                    furniture, article = stack[-1][1:] if stack else (False, False)
+                    break
         elif name not in _EMPTY and not rest.endswith("/"):
             named = " ".join(filter(None, (x for m in _NAMES.finditer(rest) for x in m.groups())))
             is_page = name in ("html", "body")
             now = furniture or not is_page and (
-                name in _FURNITURE and not (name == "header" and article) or bool(_FURNITURE_NAMES.search(named)) or bool(_HIDDEN.search(rest)))
+                name in _FURNITURE and not (name == "header" and article) or bool((_ARTICLE_FURNITURE_NAMES if article else _FURNITURE_NAMES).search(named)) or bool(_HIDDEN.search(rest)))
             if now and not furniture:
                 end_line()
             furniture, article = now, article or name in _ARTICLE
             if name in ("p", "li") and stack and stack[-1][0] == name:
-                stack.pop()  # its end tag may be left out
+                opened[stack.pop()[0]] -= 1  # its end tag may be left out
             stack.append((name, furniture, article))
+            opened[name] += 1
     if not furniture:
         text.append(html[place:])
     end_line()
@@ -80,9 +89,37 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
 
 
 def template_lines(mine: list[str], other: list[str]) -> set[int]:
-    """Places in ``mine`` of the lines that it shares with ``other``, in order."""
-    blocks = SequenceMatcher(None, mine, other, autojunk=False).get_matching_blocks()
-    return {b.a + i for b in blocks for i in range(b.size)}
+    """Places in ``mine`` of a longest common subsequence of lines with ``other``.
+
+    For each line of ``mine`` a row of bits marks with zeros where, in ``other``, the longest common subsequence up to that line
+    grows. Only every so many rows are kept, and those between are made again on the way back.
+    """
+    where: dict[str, int] = {}
+    for j, line in enumerate(other):
+        where[line] = where.get(line, 0) | 1 << j
+    full = (1 << len(other)) - 1
+
+    def rows(row: int, lines: list[str]) -> list[int]:
+        out = [row]
+        for line in lines:
+            same = row & where.get(line, 0)
+            row = (row + same | row - same) & full
+            out.append(row)
+        return out
+
+    step = isqrt(len(mine)) + 1
+    kept = [full]
+    for start in range(0, len(mine), step):
+        kept.append(rows(kept[-1], mine[start:start + step])[-1])
+    places, j = set(), (full ^ kept[-1]).bit_length() - 1
+    for block in range(len(kept) - 2, -1, -1):
+        made = rows(kept[block], mine[block * step:(block + 1) * step])
+        for i in range(len(made) - 2, -1, -1):
+            if j >= 0 and made[i] >> j & 1:
+                # This line is what let the subsequence grow at j.
+                places.add(block * step + i)
+                j = ((full ^ made[i]) & ((1 << j) - 1)).bit_length() - 1
+    return places
 
 
 def _with_neighbours(pages: DataFrame) -> DataFrame:

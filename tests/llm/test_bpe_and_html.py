@@ -1,9 +1,12 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from quotelake.llm import bpe, html_text, queries
@@ -39,6 +42,8 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>v
 @pytest.mark.parametrize("html, text", [
     (PAGE % "<article><header><h1>A &amp; B</h1></header><p>One\n  <b>tw</b>o<br>three<p>x &lt; y</p><div class=share>Share</div></article>",
      "A & B One two three x < y"),
+    (PAGE % "<article><div class='post-header'><h1>Title</h1></div><p class=social>Social</p><div id='related-work'>Work</div><div class='box ad'>Buy</div></article>",
+     "Title Social Work"),
     (PAGE % "<main><p hidden>no</p><p>1 < 2 yes</main>", "1 < 2 yes"), ("plain text", "plain text"), ("", ""), (None, ""), ("<p", "<p"),
     (PAGE % "", ""),
 ])
@@ -47,6 +52,25 @@ def test_main_text(spark, html, text):
     assert row.collect() == [(1, "http://a.b/c", text)]
 
 
+@given(*[st.lists(st.sampled_from("abcd"), max_size=14)] * 2)
+def test_shared_lines_are_a_longest_common_subsequence(mine, other):
+    best = [[0] * (len(other) + 1) for _ in range(len(mine) + 1)]
+    for i, a in enumerate(mine):
+        for j, b in enumerate(other):
+            best[i + 1][j + 1] = best[i][j] + 1 if a == b else max(best[i][j + 1], best[i + 1][j])
+    shared, rest = sorted(html_text.template_lines(mine, other)), iter(other)
+    assert len(shared) == best[-1][-1] and all(mine[i] in rest for i in shared)
+
+
+def test_long_and_broken_pages_are_read_in_seconds():
+    start = time.process_time()
+    for html in ("<a ", "<!", "<a '", "<script ", "<div>", "<b></x>", '<a "x<a b'):
+        html_text.page_lines(html * (1_000_000 // len(html)))
+    html_text.page_lines("<div>" * 100_000 + "</p>" * 100_000)
+    html_text.template_lines([str(i % 7) for i in range(20_000)], [str(i % 5) for i in range(20_000)])
+    assert time.process_time() - start < 30
+
+
 def test_template_lines_of_the_nearest_page_go(spark):
     page = "<div>Our site</div><div>%s</div><div>Call us</div>"
     rows = [(i, f"http://{'big' if i % 4 else 'b'}.example/{i % 7}/{i}", page % f"Story {i} of its own") for i in range(60)]
