@@ -8,6 +8,8 @@ returns the token ids of each document.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,23 @@ from quotelake.llm import bpe, decontamination, language, line_dedup, near_dupli
 from quotelake.llm.batches import stored
 
 
+#: Columns of documents; a stage may have its own columns of any other name.
+COLUMNS = {"doc_id", "text", "lang", "source", "n_chars"}
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def any_columns(stage: Stage) -> Stage:
+    """``stage`` for documents with further columns, which it gets under names that no stage uses."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        aside = {name: f"further_column_{i}" for i, name in enumerate(docs.columns) if name.lower() not in COLUMNS}
+        kept = stage(spark, docs.withColumnsRenamed(aside), sf_dir)
+        return kept.withColumnsRenamed({new: name for name, new in aside.items()})
+
+    return run_stage
+
+
+@any_columns
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or without one clear language, and note the language of the others."""
     model = language.learn_languages(docs)
@@ -24,11 +43,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return sure.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
+@any_columns
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that an earlier document has too, and documents that have no other lines."""
     return _measured(line_dedup.without_lines(docs, line_dedup.repeated_lines(docs)))
 
 
+@any_columns
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, that with the smallest id."""
     # Ids may be missing or repeated, so each row gets a number, written so that it stays the same.
@@ -39,6 +60,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
+@any_columns
 def unseen_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of the benchmark out of the documents."""
     benchmark = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))

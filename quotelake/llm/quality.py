@@ -143,7 +143,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     chosen = (labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
               .groupBy(id_column).agg(F.max(label_column).cast("int").alias("_label"))
               .orderBy(F.xxhash64(id_column), id_column).limit(most))
-    rows = docs.join(F.broadcast(chosen), id_column)
+    rows = docs.select(id_column, text_column).join(F.broadcast(chosen), id_column)
     known = map_texts(rows, ["_label"], text_column, "features array<float>",
                       lambda texts: [[text_statistics(t)[-1] for t in texts]]).collect()
     if not known:

@@ -172,7 +172,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     chosen = (labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
               .groupBy(id_column).agg(F.max(label_column).cast("int").alias("_label"))
               .orderBy(F.xxhash64(id_column), id_column).limit(most))
-    rows = (docs.join(F.broadcast(chosen), id_column).groupBy(F.col(text_column).alias("_body"))
+    rows = (docs.select(id_column, text_column).join(F.broadcast(chosen), id_column).groupBy(F.col(text_column).alias("_body"))
             .agg(F.max("_label").alias("_label"), F.min(id_column).alias("_id")).cache())
     total, toxic_docs = rows.agg(F.count("*"), F.coalesce(F.sum("_label"), F.lit(0))).first()
     share = (toxic_docs + 0.5) / (total + 1)

@@ -1,4 +1,7 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from quotelake.llm import quality, toxicity
 
 
 def test_stages_keep_clean_documents(spark, odd, documents):
@@ -17,3 +20,15 @@ def test_near_duplicates_without_or_with_repeated_ids(spark, odd):
             (3, "another text under an id that is taken"), (None, None)]
     kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), odd).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([rows[2], *rows[4:]], key=str)
+
+
+def test_stages_leave_further_columns_alone(spark, odd, documents):
+    names = ["score", "n_words", "hit_spans", "_row", "repeated", "lang_pred", "_label", "_own"]
+    wide = documents.limit(60).withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        wide = corpus_pipeline.stored(stage(spark, wide, odd), "wide")
+        assert wide.columns == [*documents.columns, *names]
+    rows = wide.collect()
+    assert rows and all(row[name] == f"{name}{row.doc_id}" for row in rows for name in names)
+    labels = spark.read.parquet(f"{odd}/labels.parquet")
+    assert quality.learn_quality(wide, labels) and toxicity.learn_toxicity(wide, labels)
