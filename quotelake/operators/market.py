@@ -159,3 +159,45 @@ def recrawl_plan(universe: DataFrame, bars: DataFrame, offset_hours: int = EXCHA
     return runs.join(dated("first"), "first").join(dated("last"), "last").select(
         "symbol", "first_day", "last_day", (F.col("last") - F.col("first") + 1).cast("long").alias("days"),
         midnight(F.date_sub("first_day", 1)).alias("range_from"), midnight(F.col("last_day")).alias("range_to"))
+
+
+def one_bar_a_day(bars: DataFrame, offset_hours: int = EXCHANGE_UTC_OFFSET_HOURS) -> DataFrame:
+    """One bar for each symbol and exchange day, dated midnight UTC of that day, with ``copies``, the rows stored for it.
+
+    All values come from one stored row, that of midnight UTC or else the latest, whose instant is ``kept_from``.
+    """
+    day = offset_date("trading_date", offset_hours)
+    midnight = F.timestamp_micros(F.unix_date("day").cast("long") * 86_400_000_000)
+    rows = bars.select("symbol", "trading_date", *VALUE_COLUMNS, day.alias("day"))
+    row = F.struct("trading_date", *VALUE_COLUMNS)
+    kept = rows.groupBy("symbol", "day").agg(
+        F.max_by(row, F.struct(F.col("trading_date") == midnight, "trading_date")).alias("row"), F.count("*").alias("copies"))
+    return kept.select("symbol", midnight.alias("trading_date"), *[f"row.{name}" for name in ("high", "low", "open", "close", "volume")],
+                       "copies", F.col("row.trading_date").alias("kept_from"))
+
+
+def momentum_portfolio(bars: DataFrame, held: int = 10, months: int = 3, offset_hours: int = EXCHANGE_UTC_OFFSET_HOURS) -> DataFrame:
+    """Monthly growth of the symbols that rose most over the months before, and of the whole market, with running totals.
+
+    A symbol without a close in a month keeps its value, so delisted symbols stay in. Only the closing prices of months are
+    compared, and the running totals go over one row for each month.
+    """
+    day = offset_date("trading_date", offset_hours)
+    priced = bars.where(is_number("close") & (F.col("close") > 0) & (F.col("close") < float("inf")))
+    closes = priced.groupBy("symbol", (F.year(day) * 12 + F.month(day)).alias("n")).agg(F.max_by("close", "trading_date").alias("close"))
+
+    def earlier(by: int, name: str) -> DataFrame:
+        return closes.select("symbol", (F.col("n") + by).alias("n"), F.col("close").alias(name))
+
+    eligible = (earlier(1, "last").join(earlier(1 + months, "first"), ["symbol", "n"]).join(closes, ["symbol", "n"], "left")
+                .join(closes.select("n").distinct(), "n", "left_semi")
+                .select("n", "symbol", (F.col("last") / F.col("first")).alias("rise"), F.coalesce(F.col("close") / F.col("last"), F.lit(1.0)).alias("growth")))
+    market = eligible.groupBy("n").agg(F.count("*").alias("eligible"), F.avg("growth").alias("market"))
+    rank = F.row_number().over(Window.partitionBy("n").orderBy(F.desc("rise"), "symbol"))
+    chosen = eligible.withColumn("rank", rank).where(F.col("rank") <= held).groupBy("n").agg(
+        F.array_sort(F.collect_list("symbol")).alias("held"), F.avg("growth").alias("portfolio"))
+    so_far = Window.orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    first_day = F.make_date(F.floor((F.col("n") - 1) / 12).cast("int"), ((F.col("n") - 1) % 12 + 1).cast("int"), F.lit(1))
+    return market.join(chosen, "n").select(
+        first_day.alias("month"), "eligible", "held", "portfolio", "market",
+        F.product("portfolio").over(so_far).alias("portfolio_total"), F.product("market").over(so_far).alias("market_total"))

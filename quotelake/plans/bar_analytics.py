@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.operators import bar_quality, bar_series, market
-from quotelake.session import work_path
+from quotelake.session import stored, work_path
+from quotelake.sinks.bar_table import create_bar_table
 from quotelake.sources.symbols import symbol_universe
 from quotelake.sources.tables import read_table
 
@@ -127,6 +129,23 @@ def recrawl_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.recrawl_plan(symbol_universe(read_table(spark, tables_dir, "symbol_lines")), _bars(spark, tables_dir))
 
 
+def unify_bar_days(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """The stored bars with one bar for each symbol and exchange day.
+
+    The repaired bars are written as a bar table at ``table``, and the stored rows that went to ``<table>-dropped``.
+    """
+    table, bars = table or work_path(spark, "unified-bars"), _bars(spark, tables_dir)
+    kept = stored(market.one_bar_a_day(bars), "one-bar-a-day")
+    create_bar_table(spark, table, kept)
+    bars.join(kept.select("symbol", F.col("kept_from").alias("trading_date")), ["symbol", "trading_date"], "left_anti").write.parquet(f"{table}-dropped")
+    return kept.drop("kept_from")
+
+
+def momentum_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A monthly portfolio of the strongest symbols against the whole market."""
+    return market.momentum_portfolio(_bars(spark, tables_dir))
+
+
 def crossover_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A moving-average crossover on every stored symbol against buying and holding."""
     return bar_series.crossover_backtest(_bars(spark, tables_dir))

@@ -29,6 +29,8 @@ JOBS = [
     (J.bar_quality_check, ["symbol", "trading_date"]),
     (J.recrawl_plan, ["symbol", "first_day"]),
     (J.crossover_backtest, ["symbol"]),
+    (J.momentum_portfolio, ["month"]),
+    (J.unify_bar_days, ["symbol", "trading_date"]),
     (J.duplicate_day_bars, ["symbol", "local_day"]),
 ]
 
@@ -118,3 +120,12 @@ def test_approx_change_quantiles_rank_error(spark, sf01):
             k = math.ceil(q * n)
             allowed = {values[j - 1] for j in range(max(1, k - int(0.01 * n)), min(n, k + int(0.01 * n)) + 1)}
             assert mine[col] in allowed
+
+
+def test_unified_days_stay_and_dropped_rows_are_kept(spark, sf01, tmp_path):
+    unified = J.unify_bar_days(spark, sf01, f"{tmp_path}/stock_bars.parquet")
+    total = spark.read.parquet(f"{sf01}/stock_bars.parquet").count()
+    dropped = spark.read.parquet(f"{tmp_path}/stock_bars.parquet-dropped").count()
+    assert unified.count() + dropped == total and dropped > 0
+    again = J.unify_bar_days(spark, str(tmp_path))
+    assert again.count() == unified.count() and again.drop("copies").exceptAll(unified.drop("copies")).count() == 0
