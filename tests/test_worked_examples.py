@@ -104,7 +104,7 @@ def test_typed_ticks_and_keyed_store(spark):
     typed = documents.typed_tick_rows(_tick_batch(spark)).orderBy("offset").collect()
     assert [t.hl for t in typed] == [1.0, 0.0, 1.0, None, 0.0]
     store, rejects = work_path(spark, "keyed"), work_path(spark, "rej")
-    documents.upsert_tick_batch(spark, _tick_batch(spark), 0, store, rejects, work_path(spark, "q"))
+    documents.upsert_tick_batch(_tick_batch(spark), 0, store, rejects, work_path(spark, "q"))
     kept = {r.doc_id: r for r in documents.read_tick_store(spark, store).collect()}
     assert set(kept) == {"AAA_09:15:00", "BBB_14:45:01", "DDD_10:00:00"}
     assert kept["AAA_09:15:00"].price == 126.0
