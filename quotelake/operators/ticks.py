@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.columns import (
-    TIME_OF_DAY_PATTERN, evaluate_once, is_number, local_time_instant, parse_decimal, utc_date)
+    MICROS_PER_DAY, TIME_OF_DAY_PATTERN, evaluate_once, is_number, local_time_instant, parse_decimal, utc_date)
 from quotelake.functions.messages import decoded_text, is_valid_text
 from quotelake.schemas import EXCHANGE_UTC_OFFSET_HOURS, TICK_FIELDS
 
@@ -62,9 +62,25 @@ def first_copies(ticks: DataFrame) -> DataFrame:
         "trade_day", "value", *[F.col(f"first.{c}").alias(c) for c in ORDER_KEY + rest])
 
 
+def traded_by_clock(ticks: DataFrame, offset_hours: int = EXCHANGE_UTC_OFFSET_HOURS) -> DataFrame:
+    """Usable ticks dated by the last instant, up to their message's, at which the exchange's clock showed their time.
+
+    A tick that is sent after local midnight thus belongs to the day before, which ``trade_day`` then names in local time.
+    """
+    sent = F.unix_micros("timestamp") + F.lit(offset_hours * 3_600_000_000)
+    clock = F.unix_micros(local_time_instant(F.lit("1970-01-01").cast("date"), "time", 0))
+    day = F.floor((sent - clock) / F.lit(MICROS_PER_DAY)).cast("int")
+    return (ticks.withColumn("trade_day", F.date_from_unix_date(day))
+            .withColumn("trade_ts", local_time_instant("trade_day", "time", offset_hours)))
+
+
 def bars_from_ticks(feed: DataFrame) -> DataFrame:
     """Daily OHLCV bars per (trade_day, symbol) from usable, de-duplicated ticks."""
-    ticks = first_copies(usable_ticks(feed))
+    return bars_of_trades(first_copies(usable_ticks(feed)))
+
+
+def bars_of_trades(ticks: DataFrame) -> DataFrame:
+    """One OHLCV bar for each trade day and symbol of de-duplicated ticks."""
     key = F.struct("time", *ORDER_KEY)
     return ticks.groupBy("trade_day", "symbol").agg(
         F.min_by("price", key).alias("open"),

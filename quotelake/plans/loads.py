@@ -12,14 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.operators import csv_lines
+from quotelake.operators import bar_history, csv_lines
 from quotelake.operators.landing_archive import read_archive, write_compacted
+from quotelake.operators.ticks import ORDER_KEY, bars_of_trades, first_copies, traded_by_clock, usable_ticks
+from quotelake.operators.topic_audit import parsed_bar_messages
 from quotelake.schemas import BAR_COLUMNS, LANDING_HEADER
 from quotelake.session import stored, work_path
-from quotelake.sinks.bar_table import BAR_KEY, read_bar_table, upsert_bars
+from quotelake.sinks.bar_table import BAR_KEY, read_bar_table, read_current_bars, update_current_bars, upsert_bars
 from quotelake.sinks.external_store import BarStore
 from quotelake.sinks.keyed_table import table_exists, winners_per_key
 from quotelake.sources.line_files import read_line_files
+from quotelake.sources.symbols import symbol_universe
 from quotelake.sources.tables import read_table
 
 
@@ -96,6 +99,38 @@ def correction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        read_table(spark, tables_dir, "history_csv"))
 
 
+def bar_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version that each daily bar has had, with the instants between which it held."""
+    return bar_history.bar_versions(read_table(spark, tables_dir, "stock_bars"), read_table(spark, tables_dir, "landed_csv"))
+
+
+def trace_lost_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every crawled bar followed through topic, landing archive and bar table, with the stage that lost it."""
+    symbols, replies, feed, landed, bars = (read_table(spark, tables_dir, name) for name in (
+        "symbol_lines", "bar_replies", "bar_feed", "landed_csv", "stock_bars"))
+    return bar_history.trace_lost_bars(replies, symbol_universe(symbols), feed, landed, bars)
+
+
+def provisional_bars(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Bring the current-bar table up to date from both topics and return it.
+
+    Official bars come from the bar topic, over the stored bars when the table is new. Where a listed
+    symbol has traded but has no official bar for the day, its ticks give a provisional one.
+    """
+    path = table_path or work_path(spark, "current-bars")
+    sent = parsed_bar_messages(read_table(spark, tables_dir, "bar_feed")).where("symbol != ''")
+    official = sent.withColumnRenamed("trading_ts", "trading_date").select(*BAR_COLUMNS, *ORDER_KEY)
+    if not table_exists(spark, path):
+        official = official.unionByName(read_table(spark, tables_dir, "stock_bars").select(*BAR_COLUMNS), allowMissingColumns=True)
+    listed = symbol_universe(read_table(spark, tables_dir, "symbol_lines"))
+    ticks = usable_ticks(read_table(spark, tables_dir, "tick_feed")).join(listed, "symbol", "left_semi")
+    traded = bars_of_trades(first_copies(traded_by_clock(ticks)))
+    midnight = F.timestamp_seconds(F.unix_date("trade_day").cast("bigint") * 86_400)
+    update_current_bars(spark, winners_per_key(official, BAR_KEY, [F.col(c) for c in ORDER_KEY]),
+                        traded.withColumn("trading_date", midnight), path)
+    return read_current_bars(spark, path)
+
+
 def landing_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: folder date, data lines, bytes, header check, repeats."""
     return csv_lines.landing_file_stats(read_table(spark, tables_dir, "landed_csv"), LANDING_HEADER)

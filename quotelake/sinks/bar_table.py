@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.columns import utc_date
-from quotelake.schemas import BAR_COLUMNS, PREDICTED_COLUMNS
-from quotelake.sinks.keyed_table import upsert
+from quotelake.functions.columns import offset_date, utc_date
+from quotelake.schemas import BAR_COLUMNS, EXCHANGE_UTC_OFFSET_HOURS, PREDICTED_COLUMNS
+from quotelake.session import stored
+from quotelake.sinks.keyed_table import table_exists, upsert, winners_per_key, write_tasks
 
 BAR_KEY = ["symbol", "trading_date"]
 BAR_TABLE_COLUMNS = BAR_COLUMNS + ["trade_day"]
@@ -48,6 +49,35 @@ def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*BAR_TABLE_COLUMNS)
 
 
+CURRENT_COLUMNS = BAR_COLUMNS + ["provisional"]
+
+
+def update_current_bars(spark: SparkSession, official: DataFrame, provisional: DataFrame, path: str) -> None:
+    """Merge bars into a table that holds a provisional bar wherever a symbol has no official one for an exchange day.
+
+    Both inputs have the seven stored columns, one row for each key. An official bar replaces its older version and
+    every provisional bar of its symbol and day. The table is partitioned by exchange day, and only the days of new bars are written.
+    """
+    new = official.select(*BAR_COLUMNS, F.lit(False).alias("provisional")).unionByName(
+        provisional.select(*BAR_COLUMNS, F.lit(True).alias("provisional")))
+    new = stored(new.withColumn("exchange_day", offset_date("trading_date", EXCHANGE_UTC_OFFSET_HOURS)), "new-bars")
+    rows = new.withColumn("is_new", F.lit(True))
+    if table_exists(spark, path):
+        old = spark.read.parquet(path).join(new.select("exchange_day").distinct(), "exchange_day", "left_semi")
+        rows = rows.unionByName(old.withColumn("is_new", F.lit(False)))
+    rows = winners_per_key(rows, [*BAR_KEY, "exchange_day"], [~F.col("provisional"), F.col("is_new")]).drop("is_new")
+    final = rows.where("NOT provisional")
+    waiting = rows.where("provisional").join(final.select("symbol", "exchange_day"), ["symbol", "exchange_day"], "left_anti")
+    merged = final.unionByName(waiting)
+    (merged.repartition(write_tasks(merged), "exchange_day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("exchange_day").parquet(path))
+
+
+def read_current_bars(spark: SparkSession, path: str) -> DataFrame:
+    """The bars of :func:`update_current_bars`; ``provisional`` tells those that no official bar has replaced yet."""
+    return spark.read.parquet(path).select(*CURRENT_COLUMNS)
+
+
 def predicted_bucket(symbol: Column) -> Column:
     """A fixed bucket of a symbol in 0..15: the last hex digit of the MD5 of its UTF-8 text.
 

@@ -22,7 +22,7 @@ def duck_result(sql: str, tables_dir: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -35,8 +35,6 @@ def _norm_value(v):
     if isinstance(v, (np.bool_,)):
         return bool(v)
     if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
