@@ -1,24 +1,28 @@
 """Near-duplicate documents by a multi-index Hamming join of b-bit MinHash signatures.
 
-A signature has 66 symbols of 8 bits, one for each hash function, in 11 chunks
-of 6. Two signatures that differ in at most 21 symbols have a chunk with at
+A signature has 128 symbols of 8 bits, one for each hash function. The first 66
+are cut into 11 chunks of 6. Two signatures that differ in at most 21 of them have a chunk with at
 most one error, so they share one of the keys made by leaving out one symbol of
 a chunk. Documents of equal shingle sets share one signature. What shares a key
-is then compared by its whole shingle sets.
+is first compared by its whole signatures, and what is near by whole shingle sets.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.batches import chunks, map_texts, stored
 from quotelake.llm.components import connected_components
-from quotelake.llm.similar_sets import candidate_families, confirmed_links, family_blocks
+from quotelake.llm.similar_sets import candidate_families, closer_families, confirmed_links, family_blocks
 
 CHUNKS, CHUNK_SYMBOLS = 11, 6
 SYMBOLS, KEYS = CHUNKS * CHUNK_SYMBOLS, CHUNKS * CHUNK_SYMBOLS
+#: Symbols of a whole signature; the first ``SYMBOLS`` make its keys.
+LENGTH = 128
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _POWER = np.uint64(0xD6E8FEB86659FD93)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -79,11 +83,11 @@ def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of ``SYMBOLS`` bytes for each set; an empty set gets zeros."""
-    out = np.zeros((len(sets), SYMBOLS), np.uint8)
+    """One row of ``LENGTH`` bytes for each set; an empty set gets zeros."""
+    out = np.zeros((len(sets), LENGTH), np.uint8)
     rng = np.random.default_rng(7)
-    factors = rng.integers(0, 1 << 31, SYMBOLS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
-    offsets = rng.integers(0, 1 << 32, SYMBOLS).astype(np.uint32)
+    factors = rng.integers(0, 1 << 31, LENGTH).astype(np.uint32) * np.uint32(2) + np.uint32(1)
+    offsets = rng.integers(0, 1 << 32, LENGTH).astype(np.uint32)
     full = [i for i, s in enumerate(sets) if len(s)]
     position = 0
     while position < len(full):
@@ -94,7 +98,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
             position += 1
         hashes = (np.concatenate([sets[i] for i in some]) >> np.uint64(32)).astype(np.uint32)
         starts = np.cumsum([0, *(len(sets[i]) for i in some[:-1])])
-        for k in range(SYMBOLS):
+        for k in range(LENGTH):
             least = np.minimum.reduceat((hashes ^ offsets[k]) * factors[k], starts)
             out[some, k] = (least ^ (least >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(24)
     return out
@@ -110,6 +114,12 @@ def signature_keys(symbols: np.ndarray) -> np.ndarray:
     return (keys | place << np.uint64(48)).reshape(len(symbols), KEYS)
 
 
+def most_errors(per_cent: int) -> int:
+    """Symbols in which the signatures of two sets of that similarity may differ: five standard deviations above the mean."""
+    differ = 1 - per_cent / 100
+    return math.ceil(LENGTH * differ + 5 * math.sqrt(LENGTH * differ * (1 - differ)))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
                     per_cent: int = 80) -> DataFrame:
     """Groups of documents that are linked by similar sets of word shingles.
@@ -131,10 +141,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                    .agg(F.min(F.struct("id", "signature")).alias("one")).select("same", "one.*"), "distinct-signatures")
 
     def keys(packed: bytes) -> np.ndarray:
-        return signature_keys(np.frombuffer(packed, np.uint8).reshape(-1, SYMBOLS)).ravel()
+        return signature_keys(np.frombuffer(packed, np.uint8).reshape(-1, LENGTH)[:, :SYMBOLS]).ravel()
 
     signed = first.select(F.array("id").alias("ids"), F.col("signature").alias("keys"))
-    families = family_blocks(candidate_families(signed, KEYS, first.count(), keys))
+    candidates = candidate_families(signed, KEYS, first.count(), keys)
+    families = family_blocks(closer_families(candidates, first.select("id", "signature"), most_errors(per_cent)))
     # Families grow with the corpus, so they are never broadcast.
     members = ids.join(families.hint("merge"), ids.id == families.node).select("node", "root", "i", "j", "text")
     links = confirmed_links(members, lambda texts: shingle_sets(texts, words), per_cent)

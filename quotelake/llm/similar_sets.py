@@ -1,7 +1,7 @@
 """Find all similar pairs of sets from the keys of their signatures.
 
-Texts that share a key are candidates. A chain of candidates forms a family,
-and inside each family all pairs are compared by their whole sets. A large
+Texts that share a key are candidates. A chain of candidates forms a family. Longer
+signatures can split it, and then all pairs inside each family are compared by their whole sets. A large
 family is compared in blocks, and only as many links as connect its similar
 texts are returned, never all pairs.
 """
@@ -19,6 +19,8 @@ from quotelake.llm.components import connected_components
 
 #: Key and id pairs that one bucket should hold, and texts in one block of a family.
 BUCKET_PAIRS, BLOCK = 200_000, 400
+#: Signatures in one block of a family.
+SIGNATURE_BLOCK = 1000
 _COLUMNS = 1 << 14
 
 
@@ -102,15 +104,42 @@ def candidate_families(signatures: DataFrame, n_keys: int, size: int,
     return connected_components(met)
 
 
-def family_blocks(families: DataFrame) -> DataFrame:
-    """(node, root, i, j): the pairs of blocks in which each member of a family is compared."""
-    sizes = families.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+def family_blocks(families: DataFrame, size: int | None = None) -> DataFrame:
+    """(node, root, i, j): the pairs of blocks, of ``size`` or ``BLOCK`` members, in which each member of a family is compared."""
+    sizes = families.groupBy("root").agg(F.ceil(F.count("*") / (size or BLOCK)).alias("blocks"))
     mine = F.pmod(F.xxhash64("node"), "blocks")
     return (families.join(sizes, "root").withColumn("mine", mine)
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
             .select("node", "root", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j")))
 
 
+def first_linked(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric table of links, the first row that it reaches."""
+    root = np.arange(len(linked))
+    while True:
+        new = np.where(linked, root, len(linked)).min(1)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new
+
+
+def near_rows(signatures: list[bytes], errors: int) -> np.ndarray:
+    """For each signature, the first row that it reaches through signatures that differ in at most ``errors`` bytes."""
+    symbols = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
+    return first_linked(np.stack([np.count_nonzero(symbols != row, axis=1) <= errors for row in symbols]))
+
+
+def closer_families(families: DataFrame, signatures: DataFrame, errors: int) -> DataFrame:
+    """Families split by the distance of their members' signatures; members without a near one are left out.
+
+    ``signatures`` has ``id`` and ``signature``, of one length. So texts that only share a template are told apart
+    without being sent to one another.
+    """
+    members = signatures.join(family_blocks(families, SIGNATURE_BLOCK), F.col("id") == F.col("node"))
+    return connected_components(_block_links(members, "signature", lambda some: near_rows(some, errors)))
+
+
 def similar_rows(sets: list[np.ndarray], per_cent: int) -> np.ndarray:
     """For each set, the first row of those it is linked with through sets of at least that similarity."""
     n, sizes = len(sets), np.array([len(s) for s in sets])
@@ -131,38 +160,38 @@ def similar_rows(sets: list[np.ndarray], per_cent: int) -> np.ndarray:
     linked = 100 * both >= per_cent * (sizes[:, None] + sizes - both)
     linked &= both > 0
     np.fill_diagonal(linked, True)
-    root = np.arange(n)
-    while True:
-        new = np.where(linked, root, n).min(1)
-        if (new == root).all():
-            return root
-        root = new
+    return first_linked(linked)
 
 
-def confirmed_links(members: DataFrame, make_sets: Callable[[list[str]], list[np.ndarray]], per_cent: int) -> DataFrame:
-    """Links (a, b) that connect texts whose sets are similar enough.
-
-    ``members`` has a row (node, root, i, j, text) for each pair of blocks.
-    """
+def _block_links(members: DataFrame, column: str, first_rows: Callable[[list], np.ndarray]) -> DataFrame:
+    """Links (a, b) between the members of each pair of blocks and the rows that ``first_rows`` finds for their ``column``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def close() -> pa.RecordBatch:
             nodes = np.array([node for node, _ in held], np.int64)
-            root = similar_rows(make_sets([text for _, text in held]), per_cent)
-            return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[root])], names=["a", "b"])
+            first = first_rows([value for _, value in held])
+            return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[first])], names=["a", "b"])
 
-        held: list[tuple[int, str]] = []
+        held: list[tuple] = []
         present = None
         for batch in batches:
-            for node, root, i, j, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for node, root, i, j, value in zip(*(c.to_pylist() for c in batch.columns)):
                 if (root, i, j) != present and held:
                     if len(held) > 1:
                         yield close()
                     held = []
                 present = (root, i, j)
-                held.append((node, text))
+                held.append((node, value))
         if len(held) > 1:
             yield close()
 
-    return (members.select("node", "root", "i", "j", "text").repartition("root", "i", "j")
+    return (members.select("node", "root", "i", "j", column).repartition("root", "i", "j")
             .sortWithinPartitions("root", "i", "j").mapInArrow(compare, "a bigint, b bigint").where("a != b"))
+
+
+def confirmed_links(members: DataFrame, make_sets: Callable[[list[str]], list[np.ndarray]], per_cent: int) -> DataFrame:
+    """Links (a, b) that connect texts whose sets are similar enough.
+
+    ``members`` has a row (node, root, i, j, text) for each pair of blocks.
+    """
+    return _block_links(members, "text", lambda texts: similar_rows(make_sets(texts), per_cent))

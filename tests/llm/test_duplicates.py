@@ -58,6 +58,30 @@ def test_signatures_guarantee_a_shared_key():
     assert ((a == b).sum(1) > 0).all() and (a != b[::-1]).all()
 
 
+def test_pages_of_one_template_form_no_family(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "SIGNATURE_BLOCK", 50)
+    rng = random.Random(2)
+    template = [f"menu{i}" for i in range(120)]
+    texts = [" ".join(template + [f"w{rng.randrange(10 ** 9)}" for _ in range(80)]) for _ in range(300)]
+    texts += [texts[7] + " more", texts[7] + " again"]  # near copies
+    packed = near_duplicates.signatures(near_duplicates.shingle_sets(texts, 5))
+    table = spark.createDataFrame([(i, row.tobytes()) for i, row in enumerate(packed)], "id bigint, signature binary")
+    one = spark.range(len(texts)).selectExpr("id AS node", "0L AS root")
+    left = similar_sets.closer_families(one, table, near_duplicates.most_errors(80)).collect()
+    assert {(r.node, r.root) for r in left} == {(7, 7), (300, 7), (301, 7)}
+
+
+def test_similar_sets_stay_within_the_allowed_errors():
+    rng = np.random.default_rng(3)
+    for per_cent in (80, 85):
+        for _ in range(300):
+            words = rng.integers(0, 1 << 63, 1000, np.uint64)
+            both = 10 * per_cent
+            half = both + (1000 - both) // 2
+            pair = near_duplicates.signatures([np.unique(words[:half]), np.unique(np.concatenate([words[:both], words[half:]]))])
+            assert (pair[0] != pair[1]).sum() <= near_duplicates.most_errors(per_cent)
+
+
 def test_lines_equal_all_pairs(spark):
     rng = random.Random(8)
     line = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(30))
