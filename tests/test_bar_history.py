@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from quotelake.operators import bar_history
 from quotelake.plans import loads
 from quotelake.session import work_path
 from quotelake.sinks.bar_table import BAR_KEY, read_current_bars, update_current_bars
@@ -31,14 +32,15 @@ def test_open_versions_are_the_loaded_table(spark, sf01):
 
 def test_versions_of_a_bar_that_lands_again(spark):
     header = "Symbol, Open, High, Low, Close, Volume, Trading date"
+
     def line(close):
         return f"AAA,1,3,1,{close},10,2024-05-20T00:00:00Z"
+
     # Made-up files: equal lines, a change, a change back, and the same values on a later day.
     files = {"a/100-x.csv": [line(2), line(2), line("nan")], "a/100000-x.csv": [line("nan"), line(2)], "a/200000-x.csv": [line(2)]}
     rows = [(path, i + 1, text) for path, lines in files.items() for i, text in enumerate([header, *lines])]
     landed = spark.createDataFrame(rows, "path string, line_no int, line string")
-    from quotelake.operators.bar_history import bar_versions
-    found = bar_versions(spark.createDataFrame([], BARS), landed).orderBy("version").select(
+    found = bar_history.bar_versions(spark.createDataFrame([], BARS), landed).orderBy("version").select(
         "version", F.col("close").cast("string"), F.unix_seconds("valid_from"), F.unix_seconds("valid_to")).collect()
     assert [tuple(r) for r in found] == [(1, "2.0", 100, 100), (2, "NaN", 100, 100000), (3, "2.0", 100000, None)]
 
