@@ -181,6 +181,16 @@ def test_tail_prints_every_message(spark, capsys):
     assert len(shown) == 55 and sum("(not UTF-8)" in line for line in shown) == 5
 
 
+def test_tail_brings_lines_to_the_console_in_few_rows(spark):
+    # Made-up messages.
+    rows = [(None, bytearray(b"\xff" if i == 1 else b"T%d" % i), "intraday-ticks", 0, i, T0 + dt.timedelta(milliseconds=i), 0)
+            for i in range(3000)]
+    ticks = documents.decoded_ticks(spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1))
+    (printed,) = documents.printed_ticks(ticks).collect()
+    assert printed.lines.split("\n") == [
+        f"{r.partition}:{r.offset} {r.timestamp} {r.text if r.valid else '(not UTF-8)'}" for r in ticks.collect()]
+
+
 def test_landing_restart_lands_each_message_once(spark):
     rows = [(None, bytearray(f"S{i:02d},1,2,0.5,1.5,100,2024-06-1{i % 3}T00:00:00.000Z".encode()), "eod-bars",
              0, i, T0 + dt.timedelta(days=i % 3), 0) for i in range(12)]
