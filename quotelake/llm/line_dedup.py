@@ -1,9 +1,10 @@
 """Remove lines that occur elsewhere in the corpus, exactly or with small changes.
 
 Lines get MinHash signatures of their eight-character shingles. Lines that
-share one of twelve bands of four minima are candidates, and their whole
-shingle sets are compared. Distributed union-find joins similar lines, and of
-each group only the first line of the corpus stays.
+share one of twelve bands of four minima are candidates. Longer signatures tell
+chance matches apart, and the whole shingle sets of the others are compared.
+Distributed union-find joins similar lines, and of each group only the first
+line of the corpus stays.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.batches import chunks, map_texts, stored
 from quotelake.llm.components import connected_components
-from quotelake.llm.near_duplicates import mixed
-from quotelake.llm.similar_sets import candidate_families, confirmed_links, family_blocks
+from quotelake.llm.near_duplicates import most_errors, signatures
+from quotelake.llm.similar_sets import closer_families, confirmed_links, family_blocks, key_groups, mixed
 
 SHINGLE, BANDS, BAND_MINIMA = 8, 12, 4
 SIMILAR_PER_CENT = 80
@@ -44,8 +45,11 @@ def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def line_sets(lines: list[str]) -> list[np.ndarray]:
     """The distinct shingles of each line."""
-    hashes, number = _shingles(lines)
-    return [np.unique(part) for part in np.split(hashes, np.searchsorted(number, np.arange(1, len(lines))))]
+    out = []
+    for first, last in chunks(lines):
+        hashes, number = _shingles(lines[first:last])
+        out += [np.unique(part) for part in np.split(hashes, np.searchsorted(number, np.arange(1, last - first)))]
+    return out
 
 
 def line_keys(lines: list[str]) -> np.ndarray:
@@ -102,14 +106,20 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
               .where("line is not null").select("line", F.struct("own_id", "place").alias("at")))
     first = stored(placed.groupBy("line").agg(F.min("at").alias("at"), F.count("*").alias("n")), "distinct-lines")
 
-    families = candidate_families(lines, BANDS, first.count())
-    members = first.join(families, first.line == families.node).select("node", "root", "at")
-    wanted = members.groupBy("at.own_id").agg(F.collect_list(F.struct("at.place", "node")).alias("wanted"))
+    candidates = key_groups(lines, BANDS, first.count())
+    members = first.join(candidates, first.line == candidates.node, "left_semi")
+    wanted = members.groupBy("at.own_id").agg(F.collect_list(F.struct("at.place", F.col("line").alias("node"))).alias("wanted"))
     found = (text.join(wanted, "own_id").withColumn("all", F.split("text", "\n"))
              .select(F.explode(F.transform("wanted", lambda w: F.struct(
                  w.node.alias("node"), F.get("all", w.place).alias("text")))).alias("one")).select("one.*"))
     # Rows that share an id may hold another text at a place; its line is then not the one looked for.
-    blocks = found.dropDuplicates(["node"]).join(family_blocks(families), "node")
+    found = stored(found.dropDuplicates(["node"]), "candidate-lines")
+
+    def sign(texts: list[str]) -> list[list]:
+        return [[row.tobytes() for row in signatures(line_sets(texts))]]
+
+    signed = map_texts(found, ["node"], "text", "signature binary", sign).withColumnRenamed("node", "id")
+    blocks = found.join(family_blocks(closer_families(candidates, signed, most_errors(per_cent))), "node")
     groups = connected_components(confirmed_links(blocks, line_sets, per_cent))
 
     grouped = first.join(groups, first.line == groups.node, "left").select(

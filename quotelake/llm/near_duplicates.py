@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.batches import chunks, map_texts, stored
 from quotelake.llm.components import connected_components
-from quotelake.llm.similar_sets import candidate_families, closer_families, confirmed_links, family_blocks
+from quotelake.llm.similar_sets import candidate_families, closer_families, confirmed_links, family_blocks, mixed
 
 CHUNKS, CHUNK_SYMBOLS = 11, 6
 SYMBOLS, KEYS = CHUNKS * CHUNK_SYMBOLS, CHUNKS * CHUNK_SYMBOLS
@@ -28,13 +28,6 @@ _POWER = np.uint64(0xD6E8FEB86659FD93)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit integers."""
-    x = (x ^ (x >> np.uint64(32))) * _ODD
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(32))
-
-
 _powers = np.ones((2, 1), np.uint64)
 
 

@@ -9,12 +9,14 @@ texts are returned, never all pairs.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.llm.batches import split_batch, stored
 from quotelake.llm.components import connected_components
 
 #: Key and id pairs that one bucket should hold, and texts in one block of a family.
@@ -24,6 +26,13 @@ SIGNATURE_BLOCK = 1000
 _COLUMNS = 1 << 14
 
 
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit integers."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(32))
+
+
 def stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys, the smallest id of each, and that id for every pair."""
     order = np.lexsort((ids, keys))
@@ -104,6 +113,46 @@ def candidate_families(signatures: DataFrame, n_keys: int, size: int,
     return connected_components(met)
 
 
+def key_groups(signatures: DataFrame, n_keys: int, size: int) -> DataFrame:
+    """(node, root) for ids that share a key, with one root for each set of ids that have a key in common.
+
+    ``signatures`` and ``size`` are those of :func:`candidate_families`. Groups may overlap and are not chained, so
+    chance matches do not grow into ever larger families as more texts come. Keys of the same ids make one group.
+    """
+    buckets = max(64, -(-size * n_keys // BUCKET_PAIRS))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches if whole.num_rows for part in split_batch(whole, 1)):
+            keys = packed_keys(b"".join(batch.column(1).to_pylist()))
+            ids = np.repeat(batch.column(0).flatten().to_numpy(zero_copy_only=False), n_keys)
+            bucket = (keys % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            numbers, starts = np.unique(bucket[order], return_index=True)
+            parts = [order[a:b] for a, b in zip(starts, [*starts[1:], len(order)])]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(numbers, pa.int64()), pa.array([keys[p].tobytes() for p in parts], pa.binary()),
+                pa.array([ids[p].tobytes() for p in parts], pa.binary())], names=["bucket", "keys", "ids"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, held in groupby(rows, lambda row: row[0]):
+            _, keys, ids = zip(*held)
+            keys, ids = packed_keys(b"".join(keys)), np.frombuffer(b"".join(ids), np.int64)
+            order = np.lexsort((ids, keys))
+            keys, ids = keys[order], ids[order]
+            new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])])
+            keys, ids = keys[new], ids[new]
+            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            members = np.diff(np.append(starts, len(keys)))
+            root = np.repeat(np.add.reduceat(mixed(ids.view(np.uint64)), starts), members).view(np.int64)
+            shared = np.repeat(members > 1, members)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[shared]), pa.array(root[shared])], names=["node", "root"])
+
+    dealt = signatures.select("ids", "keys").mapInArrow(deal, "bucket bigint, keys binary, ids binary")
+    met = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(meet, "node bigint, root bigint")
+    return stored(met.distinct(), "key-groups")
+
+
 def family_blocks(families: DataFrame, size: int | None = None) -> DataFrame:
     """(node, root, i, j): the pairs of blocks, of ``size`` or ``BLOCK`` members, in which each member of a family is compared."""
     sizes = families.groupBy("root").agg(F.ceil(F.count("*") / (size or BLOCK)).alias("blocks"))

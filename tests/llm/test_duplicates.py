@@ -71,6 +71,17 @@ def test_pages_of_one_template_form_no_family(spark, monkeypatch):
     assert {(r.node, r.root) for r in left} == {(7, 7), (300, 7), (301, 7)}
 
 
+def test_lines_that_share_keys_by_chance_form_no_chain(spark):
+    # Each id shares one key with the next, ids 50 and 51 share both keys, and 7 comes twice.
+    keys = {i: [i, i + 1] for i in range(50)} | {50: [900, 901], 51: [900, 901]}
+    rows = [([i], np.array(pair, np.uint64).tobytes()) for i, pair in [*keys.items(), (7, keys[7])]]
+    found = similar_sets.key_groups(spark.createDataFrame(rows, "ids array<bigint>, keys binary"), 2, len(rows)).collect()
+    members = {}
+    for row in found:
+        members.setdefault(row.root, []).append(row.node)
+    assert sorted(sorted(ids) for ids in members.values()) == [[i, i + 1] for i in range(49)] + [[50, 51]]
+
+
 def test_similar_sets_stay_within_the_allowed_errors():
     rng = np.random.default_rng(3)
     for per_cent in (80, 85):
