@@ -23,6 +23,8 @@ from quotelake.llm.components import connected_components
 BUCKET_PAIRS, BLOCK = 200_000, 400
 #: Signatures in one block of a family.
 SIGNATURE_BLOCK = 1000
+#: Hashes of all sets together that are counted at once.
+RANGE_HASHES = 1 << 20
 _COLUMNS = 1 << 14
 
 
@@ -189,10 +191,10 @@ def closer_families(families: DataFrame, signatures: DataFrame, errors: int) ->
     return connected_components(_block_links(members, "signature", lambda some: near_rows(some, errors)))
 
 
-def similar_rows(sets: list[np.ndarray], per_cent: int) -> np.ndarray:
-    """For each set, the first row of those it is linked with through sets of at least that similarity."""
-    n, sizes = len(sets), np.array([len(s) for s in sets])
-    rows = np.repeat(np.arange(n), sizes)
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
+    """How many members each two of the sets share."""
+    n = len(sets)
+    rows = np.repeat(np.arange(n), [len(s) for s in sets])
     _, column, shared = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     number = np.cumsum(shared > 1) - 1
     common = (shared > 1)[column]
@@ -205,7 +207,19 @@ def similar_rows(sets: list[np.ndarray], per_cent: int) -> np.ndarray:
         part = np.zeros((n, min(_COLUMNS, int(column[-1]) + 1 - start)), np.float32)
         part[rows[a:b], column[a:b] - start] = 1
         both += part @ part.T
-    both = both.astype(np.int64)
+    return both.astype(np.int64)
+
+
+def similar_rows(sets: list[np.ndarray], per_cent: int) -> np.ndarray:
+    """For each set, a sorted array of hashes, the first row of those it is linked with through sets of at least that similarity.
+
+    Large sets are counted by ranges of hashes, so that long texts need little more memory than their sets.
+    """
+    sizes = np.array([len(s) for s in sets])
+    ranges = int(sizes.sum()) // RANGE_HASHES + 1
+    bounds = np.array([i * (1 << 64) // ranges for i in range(1, ranges)], np.uint64)
+    cuts = [[0, *np.searchsorted(s, bounds).tolist(), len(s)] for s in sets]
+    both = sum(_shared([s[c[i]:c[i + 1]] for s, c in zip(sets, cuts)]) for i in range(ranges))
     linked = 100 * both >= per_cent * (sizes[:, None] + sizes - both)
     linked &= both > 0
     np.fill_diagonal(linked, True)

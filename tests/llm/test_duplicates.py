@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -82,6 +83,21 @@ def test_lines_that_share_keys_by_chance_form_no_chain(spark):
     assert sorted(sorted(ids) for ids in members.values()) == [[i, i + 1] for i in range(49)] + [[50, 51]]
 
 
+def test_long_texts_are_compared_in_little_memory():
+    rng = np.random.default_rng(4)
+    base = rng.integers(0, 1 << 64, 100_000, np.uint64)
+    near = [np.unique(np.concatenate([base[:95_000], rng.integers(0, 1 << 64, 5_000, np.uint64)])) for _ in range(40)]
+    sets = [*near, np.unique(rng.integers(0, 1 << 64, 100_000, np.uint64))]
+    tracemalloc.start()
+    try:
+        first = similar_sets.similar_rows(sets, 80)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert first.tolist() == [0] * 40 + [40]
+    assert peak < 3 * sum(s.nbytes for s in sets), peak
+
+
 def test_similar_sets_stay_within_the_allowed_errors():
     rng = np.random.default_rng(3)
     for per_cent in (80, 85):
